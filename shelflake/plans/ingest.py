@@ -67,16 +67,17 @@ def silver_backfill(spark: SparkSession, tables_dir: str, root: str | None = Non
 
 
 _SILVER_SQL = """
-SELECT '{kind}' AS line_kind, store_id, customer_id, business_date, event_ts,
+SELECT {lead}store_id, customer_id, business_date, event_ts,
        item.isbn AS isbn, item.title AS title, item.genre AS genre, item.quantity AS quantity,
        item.price AS unit_price, item.quantity * item.price AS line_total
 FROM (SELECT store_id, customer_id, business_date, event_ts,
              unnest(CASE WHEN items IS NULL OR len(items) = 0 THEN [NULL] ELSE items END) AS item
       FROM store_events WHERE event_type = '{event}')
 """
-SILVER_SALES_SQL = _SILVER_SQL.format(kind="sale", event="purchase")
-SILVER_RETURNS_SQL = _SILVER_SQL.format(kind="return", event="return")
-SILVER_BACKFILL_SQL = SILVER_SALES_SQL + "\nUNION ALL\n" + SILVER_RETURNS_SQL
+SILVER_SALES_SQL = _SILVER_SQL.format(lead="", event="purchase")
+SILVER_RETURNS_SQL = _SILVER_SQL.format(lead="", event="return")
+SILVER_BACKFILL_SQL = (_SILVER_SQL.format(lead="'sale' AS line_kind, ", event="purchase") + "\nUNION ALL\n"
+                       + _SILVER_SQL.format(lead="'return' AS line_kind, ", event="return"))
 
 
 def unparseable_messages(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
