@@ -130,8 +130,15 @@ def top_books_every_date(sales: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_authors(sales: DataFrame, books: DataFrame, day: date | str, days: int = 7, k: int = 5) -> DataFrame:
-    """The ``k`` authors with the most units over ``[day - days, day]``; null is a group too."""
+    """The ``k`` authors with the most units over ``[day - days, day]``; null is a group too.
+
+    Lines are first reduced to one row per ISBN (partial aggregation inside
+    each task), so the catalog join sees at most one row per book instead of
+    every sales line, and a best-seller's lines never meet the join.
+    """
     window = trailing_days(sales.select("business_date", "isbn", "quantity", "line_total"), day, days)
-    return (_book_totals(with_authors(window, books), "author")
+    per_book = window.groupBy("isbn").agg(F.sum("quantity").alias("quantity"),
+                                          F.sum("line_total").alias("line_total"))
+    return (_book_totals(with_authors(per_book, books), "author")
             .orderBy(F.col("total_quantity").desc(), F.col("author").asc_nulls_last())
             .limit(k))

@@ -45,10 +45,7 @@ def backfill_silver(bronze: DataFrame, root: str) -> None:
     ``business_date`` partitions, and only those present in the output are
     replaced.
     """
-    lines = silver_both(bronze)
-    (lines.hint("rebalance", "line_kind", "business_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("line_kind", "business_date").parquet(root))
+    write_partitions(silver_both(bronze), root, ["line_kind", "business_date"])
 
 
 def read_silver(spark: SparkSession, root: str, line_kind: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.sources.tables import assert_not_input, rebalance_by
+from shelflake.sources.tables import assert_not_input
 
 
 def replicate_table(df: DataFrame, dst: str, partition_by: str | None = None,
@@ -15,11 +15,11 @@ def replicate_table(df: DataFrame, dst: str, partition_by: str | None = None,
     """Rewrite one table snapshot at ``dst``, replacing any earlier copy.
 
     Rows are read through the table's own commit log (never by copying
-    folders), so a copy holds exactly the committed snapshot.
+    folders), so a copy holds exactly the committed snapshot. The rewrite is
+    narrow: every task copies its own input split, with no shuffle.
     """
     assert_not_input(df, dst)
-    writer_df = rebalance_by(df, partition_by) if partition_by else df
-    writer = writer_df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.save(dst)

@@ -114,17 +114,23 @@ def rebalance_by(df: DataFrame, *columns: str) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
-def write_partitions(df: DataFrame, path: str, column: str = "business_date",
-                     fmt: str = "parquet") -> None:
+def write_partitions(df: DataFrame, path: str, column: str | list[str] = "business_date",
+                     fmt: str = "parquet", rebalance: bool = False) -> None:
     """Replace only the ``column`` partitions present in ``df``; keep the others.
 
     A null partition value is a partition of its own. Rerunning with the same
-    rows leaves the same table.
+    rows leaves the same table. By default the write is narrow: each task
+    writes the partitions its own rows fall in, which suits inputs that are
+    already laid out by date (event extracts, date-partitioned tables). Pass
+    ``rebalance=True`` for rows generated in another layout, such as one row
+    per book per date, to get right-sized files at the cost of one shuffle.
     """
+    columns = [column] if isinstance(column, str) else list(column)
     assert_not_input(df, path)
-    (rebalance_by(df, column).write.format(fmt).mode("overwrite")
+    data = rebalance_by(df, *columns) if rebalance else df
+    (data.write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).save(path))
+     .partitionBy(*columns).save(path))
 
 
 def first_rows(df: DataFrame, n: int = 10, order_by: list[str | Column] | None = None) -> DataFrame:
