@@ -118,3 +118,13 @@ def test_event_stream_source_requires_path(spark):
         ingest.read_event_stream(spark, "files")
     assert EVENT_MESSAGES.fieldNames() == ["topic", "partition", "offset", "timestamp", "timestampType",
                                            "key", "value"]
+
+
+def test_quarantine_stream_equals_batch(spark, odd_dir, scratch):
+    from shelflake.operators.events import unparseable_messages
+    raw = ingest.read_event_stream(spark, "files", path=odd_dir, file_filter="event_messages.parquet")
+    ingest.drain(ingest.run_quarantine(raw, f"{scratch}/quarantine", f"{scratch}/ck_q", DRAIN))
+    got = spark.read.parquet(f"{scratch}/quarantine")
+    want = unparseable_messages(read_named(spark, odd_dir, "event_messages"))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
