@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end of a string. (?U) makes \s match every
-# Unicode white-space character, not only ASCII ones (tabs, newlines, NBSP...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space at either end of a string: (?U) makes \s match every Unicode
+# white-space character (tabs, newlines, NBSP, ideographic space...), and the
+# information separators U+001C..U+001F are stripped too, as Python's
+# str.strip() does.
+_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 # Runs of cased letters (upper, lower or title case) and runs of anything else.
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
