@@ -100,3 +100,22 @@ def basket_total_mismatches(bronze: DataFrame) -> DataFrame:
             .where(to_cents(F.col("total_amount")) != expected)
             .select("kafka_offset", "event_type", "business_date", "total_amount",
                     expected.cast("double").alias("expected_total")))
+
+
+def arrival_lag(bronze: DataFrame) -> DataFrame:
+    """How late events reach Bronze, per business date.
+
+    For every non-null business date: the events with that date, how many of
+    them were ingested on a later UTC date than they happened, and the mean and
+    largest ingest delay in seconds. Sizes the Silver trigger and tells how
+    long a day's report keeps changing.
+    """
+    timed = bronze.where(F.col("event_ts").isNotNull())
+    lag = (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
+    ingest_day = F.date_from_unix_date(F.floor(F.unix_micros("ingest_ts") / F.lit(86_400_000_000)).cast("int"))
+    return (timed.groupBy("business_date")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count(F.when(ingest_day > F.col("business_date"), True)).alias("late_events"),
+                 F.avg(lag).alias("avg_lag_seconds"),
+                 F.max(lag).alias("max_lag_seconds"))
+            .orderBy("business_date"))

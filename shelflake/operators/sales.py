@@ -142,3 +142,23 @@ def top_authors(sales: DataFrame, books: DataFrame, day: date | str, days: int =
     return (_book_totals(with_authors(per_book, books), "author")
             .orderBy(F.col("total_quantity").desc(), F.col("author").asc_nulls_last())
             .limit(k))
+
+
+def returns_rate(sales_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
+    """Units sold and returned per store and business date, with returned / sold.
+
+    Both sides are reduced to one row per (store, date) before they meet, so
+    the join is between two small aggregates. A (store, date) with returns but
+    no sales has a null rate; so does one whose sold units are 0.
+    """
+    keys = ["store_id", "business_date"]
+    sold = sales_lines.groupBy(*keys).agg(units_sum("quantity").alias("units_sold"))
+    returned = return_lines.groupBy(*keys).agg(units_sum("quantity").alias("units_returned"))
+    both = sold.join(returned, on=[sold[k].eqNullSafe(returned[k]) for k in keys], how="full_outer")
+    return both.select(
+        *[F.coalesce(sold[k], returned[k]).alias(k) for k in keys],
+        F.coalesce(F.col("units_sold"), F.lit(0).cast("bigint")).alias("units_sold"),
+        F.coalesce(F.col("units_returned"), F.lit(0).cast("bigint")).alias("units_returned"),
+        F.when(F.col("units_sold") > 0, F.coalesce(F.col("units_returned"), F.lit(0)) / F.col("units_sold"))
+        .alias("return_rate"),
+    ).orderBy(F.col("business_date").asc_nulls_last(), F.col("store_id").asc_nulls_last())

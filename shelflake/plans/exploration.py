@@ -229,3 +229,18 @@ def sales_lines_with_author(spark: SparkSession, tables_dir: str) -> DataFrame:
 SALES_LINES_WITH_AUTHOR_SQL = """
 SELECT s.*, b.author FROM sales_items s LEFT JOIN books b ON s.isbn = b.isbn
 """
+
+
+def late_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business date: events, events ingested on a later date, mean and largest ingest delay."""
+    prepare_session(spark)
+    return audit.arrival_lag(read_named(spark, tables_dir, "store_events"))
+
+
+LATE_EVENT_LAG_SQL = """
+SELECT business_date, count(*) AS events,
+       count(*) FILTER (WHERE CAST(timezone('UTC', ingest_ts) AS DATE) > business_date) AS late_events,
+       avg(epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6 AS avg_lag_seconds,
+       max(epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6 AS max_lag_seconds
+FROM store_events WHERE event_ts IS NOT NULL GROUP BY business_date ORDER BY business_date
+"""

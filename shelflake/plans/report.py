@@ -218,3 +218,24 @@ def top_books_from_messages(spark: SparkSession, tables_dir: str, day: date = RE
     prepare_session(spark)
     messages = read_named(spark, tables_dir, "event_messages")
     return sales.top_books(silver_sales(bronze_events(messages)), day, k)
+
+
+def store_returns_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned units over sold units per store and business date."""
+    prepare_session(spark)
+    return sales.returns_rate(read_named(spark, tables_dir, "sales_items"),
+                              read_named(spark, tables_dir, "returns_items"))
+
+
+STORE_RETURNS_RATE_SQL = """
+WITH s AS (SELECT store_id, business_date, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units_sold
+           FROM sales_items GROUP BY ALL),
+     r AS (SELECT store_id, business_date, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units_returned
+           FROM returns_items GROUP BY ALL)
+SELECT coalesce(s.store_id, r.store_id) AS store_id, coalesce(s.business_date, r.business_date) AS business_date,
+       coalesce(units_sold, 0) AS units_sold, coalesce(units_returned, 0) AS units_returned,
+       CASE WHEN units_sold > 0 THEN coalesce(units_returned, 0) / units_sold END AS return_rate
+FROM s FULL OUTER JOIN r ON s.store_id IS NOT DISTINCT FROM r.store_id
+                        AND s.business_date IS NOT DISTINCT FROM r.business_date
+ORDER BY business_date NULLS LAST, store_id NULLS LAST
+"""
