@@ -153,7 +153,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
                             args.start, args.end, args.history, args.books_out, args.chunk_days)
     elif args.command == "report":
         sheets = report.daily_report(read_table(spark, args.sales, SILVER_LINES), read_table(spark, args.books, BOOKS),
-                                     read_table(spark, args.history, BOOKS_HISTORY), args.day)
+                                     read_table(spark, args.history, BOOKS_HISTORY), args.day,
+                                     share_movers=True)
         report.write_report(spark, sheets, args.out, args.day).show(truncate=False)
     elif args.command == "export-csv":
         csv_io.export_csv(read_table(spark, args.books, BOOKS), f"{args.out.rstrip('/')}/books")

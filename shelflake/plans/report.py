@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelflake.operators import popularity, sales
 from shelflake.operators.events import bronze_events, silver_sales
-from shelflake.session import new_run_dir, prepare_session
+from shelflake.session import new_run_dir, prepare_session, shared_dir
 from shelflake.sources.tables import on_date, read_named, trailing_dates
 
 # Default report date of the jobs below.
@@ -160,19 +160,25 @@ SHEETS = ("Total Sales Today", "Sales Over Time", "Top 3 Books Today", "Biggest
 
 
 def daily_report(sales_df: DataFrame, books: DataFrame, history: DataFrame, day: date | str,
-                 days: int = TRAILING_DAYS) -> dict[str, DataFrame]:
-    """The six report sheets for ``day``, as lazy plans over pruned scans.
+                 days: int = TRAILING_DAYS, share_movers: bool = False) -> dict[str, DataFrame]:
+    """The six report sheets for ``day``, as plans over pruned scans.
 
     Day-level sheets read only that date, the trailing sheets only their
-    ``days + 1`` dates; the movers read the history.
+    ``days + 1`` dates; the movers read the history. With ``share_movers``
+    the newest week's deltas are computed once and checkpointed to the
+    shared folder, so both mover sheets read that small result instead of
+    each running the window over the whole history.
     """
     window = trailing_dates(sales_df, day, days)
+    recent = popularity.recent_deltas(history, days)
+    if share_movers:
+        recent = recent.checkpoint(eager=True)
     return {
         "Total Sales Today": sales.total_sales(sales_df, day),
         "Sales Over Time": sales.store_sales_trailing(window, day, days),
         "Top 3 Books Today": sales.top_books(on_date(sales_df, day), day, TOP_BOOKS),
-        "Biggest Increase": popularity.biggest_increase(history, days),
-        "Biggest Decrease": popularity.biggest_decrease(history, days),
+        "Biggest Increase": popularity.top_mover(recent, largest=True),
+        "Biggest Decrease": popularity.top_mover(recent, largest=False),
         "Top Authors 7 Days": sales.top_authors(window, books, day, days, TOP_AUTHORS),
     }
 
@@ -202,8 +208,9 @@ def daily_eod_report(spark: SparkSession, tables_dir: str, day: date = REPORT_DA
                      out_root: str | None = None) -> DataFrame:
     """Build and save the end-of-day report; returns the rows per saved sheet."""
     prepare_session(spark)
+    shared_dir(spark)
     report = daily_report(read_named(spark, tables_dir, "sales_items"), read_named(spark, tables_dir, "books"),
-                          read_named(spark, tables_dir, "books_history"), day)
+                          read_named(spark, tables_dir, "books_history"), day, share_movers=True)
     return write_report(spark, report, out_root or new_run_dir(spark, "daily_eod_report"), day)
 
 
