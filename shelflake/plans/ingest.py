@@ -16,7 +16,7 @@ from shelflake.operators.events import (
 )
 from shelflake.schemas import SILVER_COLUMNS, SILVER_LINES, STORE_EVENTS
 from shelflake.session import new_run_dir, prepare_session
-from shelflake.sources.tables import read_named, read_table, write_partitions
+from shelflake.sources.tables import read_named, read_table, spread_for_parsing, write_partitions
 
 
 def backfill_bronze(messages: DataFrame, target: str) -> None:
@@ -28,7 +28,7 @@ def bronze_backfill(spark: SparkSession, tables_dir: str, target: str | None = N
     """Bronze rebuilt in batch from the message table, read back from the written table."""
     prepare_session(spark)
     target = target or f"{new_run_dir(spark, 'bronze_backfill')}/store_events"
-    backfill_bronze(read_named(spark, tables_dir, "event_messages"), target)
+    backfill_bronze(spread_for_parsing(read_named(spark, tables_dir, "event_messages")), target)
     return read_table(spark, target, STORE_EVENTS).select(*BRONZE_COLUMNS)
 
 
@@ -81,5 +81,6 @@ def unparseable_messages(spark: SparkSession, tables_dir: str, target: str | Non
     """Messages with no usable event, written to a quarantine table beside Bronze and read back."""
     prepare_session(spark)
     target = target or f"{new_run_dir(spark, 'unparseable_messages')}/quarantine"
-    quarantine_rows(read_named(spark, tables_dir, "event_messages")).write.mode("overwrite").parquet(target)
+    messages = spread_for_parsing(read_named(spark, tables_dir, "event_messages"))
+    quarantine_rows(messages).write.mode("overwrite").parquet(target)
     return spark.read.schema("partition int, offset bigint, reason string").parquet(target)

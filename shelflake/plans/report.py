@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelflake.operators import popularity, sales
 from shelflake.operators.events import bronze_events, silver_sales
 from shelflake.session import new_run_dir, prepare_session, shared_dir
-from shelflake.sources.tables import on_date, read_named, trailing_dates
+from shelflake.sources.tables import on_date, read_named, spread_for_parsing, trailing_dates
 
 # Default report date of the jobs below.
 REPORT_DATE = date(2026, 3, 10)
@@ -223,7 +223,7 @@ def top_books_from_messages(spark: SparkSession, tables_dir: str, day: date = RE
     the report against the landed topic when the Silver table is in doubt.
     """
     prepare_session(spark)
-    messages = read_named(spark, tables_dir, "event_messages")
+    messages = spread_for_parsing(read_named(spark, tables_dir, "event_messages"))
     return sales.top_books(silver_sales(bronze_events(messages)), day, k)
 
 

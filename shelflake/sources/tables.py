@@ -145,3 +145,18 @@ def trailing_dates(df: DataFrame, day: date | str, days: int, column: str = "bus
     end = day if isinstance(day, date) else date.fromisoformat(str(day))
     start = end - timedelta(days=days)
     return df.where(F.col(column).between(F.lit(start), F.lit(end)))
+
+
+def spread_for_parsing(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Spread a small scan over more tasks before CPU-heavy decoding.
+
+    JSON decoding costs far more than moving the raw bytes, and a scan of a
+    few large row groups yields only a few tasks. When the scan has fewer
+    partitions than the cluster has task slots, the rows are repartitioned
+    round-robin first; a large input, already split into many partitions by
+    the reader, is left as it is.
+    """
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
