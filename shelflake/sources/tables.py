@@ -91,7 +91,8 @@ def assert_not_input(df: DataFrame, target: str) -> None:
     """Refuse to write ``df`` over a location it reads from.
 
     Overwriting a path that the same plan scans deletes the data before it is
-    read, so catalog snapshots always go to a new location.
+    read, so catalog snapshots always go to a new location. The check uses
+    the scan's file listing, which the driver holds anyway to plan the scan.
     """
     target_norm = _normalize(target) + "/"
     for source in df.inputFiles():
