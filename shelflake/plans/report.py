@@ -6,6 +6,7 @@ on the newest history snapshot, not on the report date.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
@@ -189,18 +190,28 @@ def sheet_folder(name: str) -> str:
 
 
 def write_report(spark: SparkSession, report: dict[str, DataFrame], root: str, day: date | str,
-                 fmt: str = "parquet") -> DataFrame:
+                 fmt: str = "parquet", parallel: bool = True) -> DataFrame:
     """Save each sheet as its own table under ``root/report_date=<day>/``, replacing an earlier report.
 
-    Returns one row per sheet with the rows written, counted from the saved tables.
+    The sheets are independent small jobs, so they are submitted together from
+    a few threads and run side by side on the cluster. Returns one row per
+    sheet with the rows written, counted from the saved tables.
     """
     base = f"{root.rstrip('/')}/report_date={day}"
-    counts = []
-    for name, df in report.items():
-        target = f"{base}/{sheet_folder(name)}"
-        df.write.format(fmt).mode("overwrite").save(target)
-        saved = spark.read.format(fmt).load(target)
-        counts.append(saved.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sheet"), "rows"))
+    targets = {name: f"{base}/{sheet_folder(name)}" for name in report}
+
+    def save(name: str) -> None:
+        report[name].write.format(fmt).mode("overwrite").save(targets[name])
+
+    if parallel:
+        with ThreadPoolExecutor(max_workers=len(report)) as pool:
+            for future in [pool.submit(save, name) for name in report]:
+                future.result()
+    else:
+        for name in report:
+            save(name)
+    counts = [spark.read.format(fmt).load(targets[name]).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("sheet"), "rows") for name in report]
     return reduce(DataFrame.unionByName, counts)
 
 
