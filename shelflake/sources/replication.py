@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +30,16 @@ def replicate_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str
                      fmt: str = "parquet") -> DataFrame:
     """Copy each ``name -> (snapshot, partition column)`` under ``dst_root/name``.
 
-    Returns one row per table: its name and the number of rows in the copy,
-    counted from the copy itself.
+    The copies are independent jobs and are submitted together from a few
+    threads. Returns one row per table: its name and the number of rows in
+    the copy, counted from the copy itself.
     """
-    counts = []
-    for name, (df, partition_by) in tables.items():
-        target = f"{dst_root.rstrip('/')}/{name}"
-        replicate_table(df, target, partition_by, fmt)
-        copy = spark.read.format(fmt).load(target)
-        counts.append(copy.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows"))
+    targets = {name: f"{dst_root.rstrip('/')}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        jobs = [pool.submit(replicate_table, df, targets[name], part, fmt)
+                for name, (df, part) in tables.items()]
+        for job in jobs:
+            job.result()
+    counts = [spark.read.format(fmt).load(targets[name]).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table"), "rows") for name in tables]
     return reduce(DataFrame.unionByName, counts)
