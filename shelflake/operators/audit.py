@@ -24,12 +24,15 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [table_shape(n, df) for n, df in tables.items()])
 
 
-def file_row_counts(table: DataFrame) -> DataFrame:
-    """Rows per data file of a table scan, with the scan's total.
+def file_row_counts(table: DataFrame, day: date | str | None = None) -> DataFrame:
+    """Rows per data file of a table scan (one business date when ``day`` is given), with the total.
 
     Files without rows do not appear. The total comes from a one-row global
-    aggregate joined back by broadcast.
+    aggregate joined back by broadcast. Only file metadata is read, no data
+    columns.
     """
+    if day is not None:
+        table = on_date(table, day)
     per_file = table.select(F.col("_metadata.file_path").alias("file")).groupBy("file").agg(
         F.count(F.lit(1)).alias("rows"))
     total = per_file.agg(F.sum("rows").alias("total_rows"))

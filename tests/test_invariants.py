@@ -32,3 +32,13 @@ def test_table_shape_counts_null_rows_and_columns(spark):
     df = spark.createDataFrame([(None, None), (None, None), (1, "a")], "a int, b string")
     row = audit.table_shape("t", df).first()
     assert (row["table"], row["n_rows"], row["n_columns"]) == ("t", 3, 2)
+
+
+def test_per_file_counts_of_one_date(spark, small_dir, scratch):
+    import datetime as dt
+    bronze = read_named(spark, small_dir, "store_events")
+    bronze.write.partitionBy("business_date").parquet(f"{scratch}/bronze")
+    table = spark.read.parquet(f"{scratch}/bronze")
+    files = audit.file_row_counts(table, dt.date(2026, 3, 10)).collect()
+    assert files and all("business_date=2026-03-10" in r["file"] for r in files)
+    assert sum(r["rows"] for r in files) == bronze.where("business_date = DATE'2026-03-10'").count()

@@ -128,3 +128,19 @@ def test_quarantine_stream_equals_batch(spark, odd_dir, scratch):
     want = unparseable_messages(read_named(spark, odd_dir, "event_messages"))
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_chain_runs_continuously_and_catches_up(spark, odd_dir, scratch):
+    raw = ingest.read_event_stream(spark, "files", path=odd_dir, file_filter="event_messages.parquet")
+    queries = ingest.run_event_chain(spark, raw, f"{scratch}/live", {"processingTime": "1 second"})
+    try:
+        for name in ("bronze", "sales", "returns"):
+            queries[name].processAllAvailable()
+    finally:
+        for q in queries.values():
+            q.stop()
+    messages = read_named(spark, odd_dir, "event_messages")
+    got = read_chain_output(spark, f"{scratch}/live")
+    want = silver_both(bronze_events(messages))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
