@@ -5,7 +5,8 @@ from shelflake.session import JOB_SETTINGS, new_run_dir, prepare_session, shared
 
 def test_run_folders_live_under_the_checkpoint_folder(spark):
     root = shared_dir(spark)
-    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root == configured.rstrip("/")
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a != b and a.startswith(root + "/shelflake/job/")
 
