@@ -39,12 +39,15 @@ def title_case(col: Column) -> Column:
     so ``DON'T`` becomes ``Don'T`` and ``2ND`` becomes ``2Nd``.
     """
     runs = F.regexp_extract_all(col, F.lit(_RUNS), 1)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(r.rlike(_CASED_RUN),
-                         F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-        .otherwise(r),
-    )
+
+    def capitalise(run):
+        # Lower-case the whole run so context rules apply (a final sigma
+        # becomes ς), then put the upper-cased first letter back in front.
+        first = F.substring(run, 1, 1)
+        rest = F.substring(F.lower(run), F.length(F.lower(first)) + 1, 1 << 30)
+        return F.concat(F.upper(first), rest)
+
+    cased = F.transform(runs, lambda r: F.when(r.rlike(_CASED_RUN), capitalise(r)).otherwise(r))
     return F.array_join(cased, "")
 
 
