@@ -162,3 +162,16 @@ def returns_rate(sales_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
         F.when(F.col("units_sold") > 0, F.coalesce(F.col("units_returned"), F.lit(0)) / F.col("units_sold"))
         .alias("return_rate"),
     ).orderBy(F.col("business_date").asc_nulls_last(), F.col("store_id").asc_nulls_last())
+
+
+def genre_revenue_share(sales_lines: DataFrame) -> DataFrame:
+    """Gross revenue per business date and genre (as sold), with the genre's share of the day.
+
+    Lines are reduced to one row per (date, genre) before the per-date total
+    is taken, so the ranking window only sees a handful of rows per date.
+    Days whose revenue is 0 have a null share.
+    """
+    per_genre = sales_lines.groupBy("business_date", "genre").agg(money_sum("line_total").alias("revenue"))
+    day_total = F.sum("revenue").over(Window.partitionBy("business_date"))
+    return (per_genre.withColumn("share", F.when(day_total != 0, F.col("revenue") / day_total))
+            .orderBy(F.col("business_date").asc_nulls_last(), F.col("genre").asc_nulls_last()))

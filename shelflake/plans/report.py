@@ -257,3 +257,19 @@ FROM s FULL OUTER JOIN r ON s.store_id IS NOT DISTINCT FROM r.store_id
                         AND s.business_date IS NOT DISTINCT FROM r.business_date
 ORDER BY business_date NULLS LAST, store_id NULLS LAST
 """
+
+
+def genre_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each genre's gross revenue and share of the day's revenue, per business date."""
+    prepare_session(spark)
+    return sales.genre_revenue_share(read_named(spark, tables_dir, "sales_items"))
+
+
+GENRE_REVENUE_SHARE_SQL = """
+WITH g AS (SELECT business_date, genre, coalesce(sum(line_total), 0.0) AS revenue
+           FROM sales_items GROUP BY business_date, genre)
+SELECT business_date, genre, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY business_date) <> 0
+            THEN revenue / sum(revenue) OVER (PARTITION BY business_date) END AS share
+FROM g ORDER BY business_date NULLS LAST, genre NULLS LAST
+"""
