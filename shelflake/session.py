@@ -20,14 +20,38 @@ JOB_SETTINGS = {
 }
 
 
+# Sizing for a large cluster reading tens of terabytes. Input splits and
+# post-shuffle partitions aim at about 256 MB each. Shuffles start with many
+# partitions so that a full-size shuffle (e.g. every sales line joined to the
+# catalog) is not squeezed into too few tasks; adaptive execution then merges
+# the small partitions of the many shuffles that run after partial
+# aggregation, and splits a skewed partition above 512 MB. The catalog
+# (a dimension table) is broadcast while its estimated size is under 64 MB.
+CLUSTER_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "100000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "shelflake",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``cluster=True`` adds ``CLUSTER_SETTINGS``; ``extra`` overrides anything.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_SETTINGS, "spark.ui.enabled": "false",
-                       "spark.ui.showConsoleProgress": "false", **(extra or {})}.items():
+    settings = {**JOB_SETTINGS, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    if cluster:
+        settings.update(CLUSTER_SETTINGS)
+    for key, value in {**settings, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
