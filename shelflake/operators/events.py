@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.events import (
-    ISO_LOCAL_PATTERN, parse_event_time, parse_payload, payload_fields, utc_date,
+    ISO_LOCAL_PATTERN, is_usable_payload, parse_event_time, parse_payload_flagged, payload_fields, utc_date,
 )
 from shelflake.schemas import EVENT_PAYLOAD, SILVER_COLUMNS, STORE_EVENTS
 
@@ -28,9 +28,13 @@ def parse_events(raw: DataFrame) -> DataFrame:
     Every message gives exactly one row; a message without a readable payload
     gives a row whose payload fields are all null.
     """
-    return (raw.select(parse_payload(F.col("value"), EVENT_PAYLOAD).alias("data"),
-                       F.col("offset").alias("kafka_offset"))
-            .select("data.*", "kafka_offset"))
+    # Three projections, so the JSON parse runs once per message: parse, keep
+    # the parse only for well-formed objects, then expand the fields.
+    parsed = raw.select(parse_payload_flagged(F.col("value"), EVENT_PAYLOAD).alias("parsed"), "value",
+                        F.col("offset").alias("kafka_offset"))
+    data = parsed.select(F.when(is_usable_payload(F.col("parsed"), F.col("value")), F.col("parsed")).alias("data"),
+                         "kafka_offset")
+    return data.select(*[F.col("data")[name].alias(name) for name in EVENT_PAYLOAD.fieldNames()], "kafka_offset")
 
 
 def enrich_events(parsed: DataFrame, ingest_ts: Column | None = None) -> DataFrame:
