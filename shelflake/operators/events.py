@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.events import (
-    ISO_LOCAL_PATTERN, is_usable_payload, parse_event_time, parse_payload_flagged, payload_fields, utc_date,
+    ISO_LOCAL_PATTERN, is_json_object, is_usable_payload, parse_event_time, parse_payload_flagged, probe_payload,
+    utc_date,
 )
 from shelflake.schemas import EVENT_PAYLOAD, SILVER_COLUMNS, STORE_EVENTS
 
@@ -121,10 +122,10 @@ def unparseable_messages(raw: DataFrame) -> DataFrame:
     JSON object. ``bad_timestamp``: an object whose ``timestamp`` is missing,
     null or not a real ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` date-time.
     """
-    fields = payload_fields(F.col("value"))
-    ts_text = fields["timestamp"]
+    probed = raw.select("partition", "offset", probe_payload(F.col("value")).alias("probe"))
+    ts_text = F.col("probe.timestamp")
     ts_ok = ts_text.isNotNull() & ts_text.rlike(ISO_LOCAL_PATTERN) & parse_event_time(ts_text).isNotNull()
-    reason = (F.when(fields.isNull(), F.lit(NO_PAYLOAD))
+    reason = (F.when(~is_json_object(F.col("probe")), F.lit(NO_PAYLOAD))
               .when(~F.coalesce(ts_ok, F.lit(False)), F.lit(BAD_TIMESTAMP)))
-    return (raw.select("partition", "offset", reason.alias("reason"))
+    return (probed.select("partition", "offset", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
