@@ -27,6 +27,7 @@ JOB_SETTINGS = {
 # the small partitions of the many shuffles that run after partial
 # aggregation, and splits a skewed partition above 512 MB. The catalog
 # (a dimension table) is broadcast while its estimated size is under 64 MB.
+# Parquet files are zstd-compressed, smaller than the default at similar speed.
 CLUSTER_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.shuffle.partitions": "20000",
@@ -36,6 +37,7 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
