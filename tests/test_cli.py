@@ -40,3 +40,32 @@ def test_bronze_and_silver_streams_from_the_command_line(spark, odd_dir, scratch
     assert spark.read.parquet(f"{scratch}/bronze").count() == spark.read.parquet(landing).count()
     assert spark.read.parquet(f"{scratch}/sales").count() > 0
     assert spark.read.parquet(f"{scratch}/quarantine").count() > 0
+
+
+def test_batch_commands_from_the_command_line(spark, odd_dir, scratch):
+    def t(name):
+        return os.path.join(odd_dir, f"{name}.parquet")
+
+    commands = [
+        ["backfill-bronze", "--messages", t("event_messages"), "--table", f"{scratch}/bronze"],
+        ["backfill-silver", "--bronze", t("store_events"), "--root", f"{scratch}/silver"],
+        ["catalog-load", "--day", "2026-03-28", "--books", t("books"), "--lists", t("bestseller_lists"),
+         "--books-out", f"{scratch}/books_loaded"],
+        ["replay", "--start", "2026-03-01", "--end", "2026-03-05", "--books", t("books"), "--sales",
+         t("sales_items"), "--history", f"{scratch}/history", "--books-out", f"{scratch}/books_replayed",
+         "--chunk-days", "2"],
+        ["export-csv", "--books", t("books"), "--history", t("books_history"), "--out", f"{scratch}/csv"],
+        ["import-csv", "--csv", f"{scratch}/csv", "--out", f"{scratch}/imported"],
+        ["replicate", "--store-events", t("store_events"), "--sales", t("sales_items"), "--returns",
+         t("returns_items"), "--books", t("books"), "--history", t("books_history"), "--out", f"{scratch}/copy"],
+    ]
+    for argv in commands:
+        run(spark, build_parser().parse_args(argv))
+    books = read_table(spark, t("books"), BOOKS)
+    assert read_table(spark, f"{scratch}/imported/books", BOOKS).exceptAll(books).count() == 0
+    assert read_table(spark, f"{scratch}/books_replayed", BOOKS).count() == books.count()
+    assert read_table(spark, f"{scratch}/history", BOOKS_HISTORY).count() == books.count() * 5
+    assert read_table(spark, f"{scratch}/books_loaded", BOOKS).count() >= books.count()
+    assert spark.read.parquet(f"{scratch}/bronze").count() == spark.read.parquet(t("event_messages")).count()
+    assert sorted(os.listdir(f"{scratch}/copy")) == ["books", "books_history", "returns_items", "sales_items",
+                                                     "store_events"]
