@@ -27,16 +27,15 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
 def file_row_counts(table: DataFrame, day: date | str | None = None) -> DataFrame:
     """Rows per data file of a table scan (one business date when ``day`` is given), with the total.
 
-    Files without rows do not appear. The total comes from a one-row global
-    aggregate joined back by broadcast. Only file metadata is read, no data
-    columns.
+    Files without rows do not appear. The total is a scalar subquery over the
+    same scan. Only file metadata is read, no data columns.
     """
     if day is not None:
         table = on_date(table, day)
     per_file = table.select(F.col("_metadata.file_path").alias("file")).groupBy("file").agg(
         F.count(F.lit(1)).alias("rows"))
-    total = per_file.agg(F.sum("rows").alias("total_rows"))
-    return per_file.join(F.broadcast(total), how="inner", on=F.lit(True)).orderBy("file")
+    total = table.agg(F.count(F.lit(1))).scalar()
+    return per_file.withColumn("total_rows", total).orderBy("file")
 
 
 def ingest_audit(bronze: DataFrame, n: int = 10) -> DataFrame:
