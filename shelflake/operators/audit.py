@@ -121,3 +121,36 @@ def arrival_lag(bronze: DataFrame) -> DataFrame:
                  F.avg(lag).alias("avg_lag_seconds"),
                  F.max(lag).alias("max_lag_seconds"))
             .orderBy("business_date"))
+
+
+def inventory_net_change(bronze: DataFrame) -> DataFrame:
+    """Net units added or removed per store and ISBN by inventory adjustments.
+
+    Takes events typed exactly ``inventory_adjustment``, one row per item;
+    items without an ISBN or quantity are counted in ``adjustments`` only.
+    Partial aggregation keeps a busy store or book cheap.
+    """
+    items = (filter_event_type(bronze, "inventory_adjustment")
+             .select("store_id", F.explode("items").alias("item"))
+             .where(F.col("item").isNotNull()))
+    return (items.groupBy("store_id", F.col("item.isbn").alias("isbn"))
+            .agg(F.count(F.lit(1)).alias("adjustments"),
+                 F.coalesce(F.sum(F.col("item.quantity").cast("bigint")), F.lit(0).cast("bigint"))
+                 .alias("net_units")))
+
+
+def latest_price_updates(bronze: DataFrame) -> DataFrame:
+    """The newest price announced for each ISBN by ``price_update`` events.
+
+    Only items with an ISBN and a price, on events with a readable time, take
+    part; the latest event time wins, ties to the higher price. ``max_by`` keeps
+    one candidate per ISBN inside each task before the shuffle.
+    """
+    items = (filter_event_type(bronze, "price_update").where(F.col("event_ts").isNotNull())
+             .select("event_ts", F.explode("items").alias("item"))
+             .where(F.col("item.isbn").isNotNull() & F.col("item.price").isNotNull()))
+    return (items.groupBy(F.col("item.isbn").alias("isbn"))
+            .agg(F.max_by(F.struct(F.col("item.price").alias("price"), F.col("event_ts").alias("updated_at")),
+                          F.struct("event_ts", F.col("item.price"))).alias("w"),
+                 F.count(F.lit(1)).alias("updates"))
+            .select("isbn", "w.price", "w.updated_at", "updates"))

@@ -244,3 +244,34 @@ SELECT business_date, count(*) AS events,
        max(epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6 AS max_lag_seconds
 FROM store_events WHERE event_ts IS NOT NULL GROUP BY business_date ORDER BY business_date
 """
+
+
+def inventory_net_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net units per store and ISBN from Bronze inventory adjustments."""
+    prepare_session(spark)
+    return audit.inventory_net_change(read_named(spark, tables_dir, "store_events"))
+
+
+INVENTORY_NET_CHANGE_SQL = """
+SELECT store_id, item.isbn AS isbn, count(*) AS adjustments,
+       CAST(coalesce(sum(item.quantity), 0) AS BIGINT) AS net_units
+FROM (SELECT store_id, unnest(items) AS item FROM store_events WHERE event_type = 'inventory_adjustment')
+WHERE item IS NOT NULL
+GROUP BY store_id, item.isbn
+"""
+
+
+def latest_price_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest announced price per ISBN from Bronze price updates."""
+    prepare_session(spark)
+    return audit.latest_price_updates(read_named(spark, tables_dir, "store_events"))
+
+
+LATEST_PRICE_UPDATES_SQL = """
+SELECT isbn, arg_max(price, (event_ts, price)) AS price, max(event_ts) AS updated_at, count(*) AS updates
+FROM (SELECT event_ts, item.isbn AS isbn, item.price AS price
+      FROM (SELECT event_ts, unnest(items) AS item FROM store_events
+            WHERE event_type = 'price_update' AND event_ts IS NOT NULL)
+      WHERE item.isbn IS NOT NULL AND item.price IS NOT NULL)
+GROUP BY isbn
+"""
