@@ -23,19 +23,28 @@ RETURN_LINE = "return"
 BRONZE_COLUMNS = STORE_EVENTS.fieldNames()
 
 
+def decode_once(decoded: Column) -> Column:
+    """Emit a decoded struct as column ``data`` so that it is computed once per row.
+
+    The struct leaves through a one-row generator. Later filters on decoded
+    fields then stay above the decoding instead of being moved below it with
+    the decoding copied into the predicate, which would parse every message
+    several times.
+    """
+    return F.inline_outer(F.array(F.struct(decoded.alias("data"))))
+
+
 def parse_events(raw: DataFrame) -> DataFrame:
     """Decode each message's JSON payload into typed columns and keep its offset.
 
     Every message gives exactly one row; a message without a readable payload
     gives a row whose payload fields are all null.
     """
-    # Three projections, so the JSON parse runs once per message: parse, keep
-    # the parse only for well-formed objects, then expand the fields.
     parsed = raw.select(parse_payload_flagged(F.col("value"), EVENT_PAYLOAD).alias("parsed"), "value",
                         F.col("offset").alias("kafka_offset"))
-    data = parsed.select(F.when(is_usable_payload(F.col("parsed"), F.col("value")), F.col("parsed")).alias("data"),
-                         "kafka_offset")
-    return data.select(*[F.col("data")[name].alias(name) for name in EVENT_PAYLOAD.fieldNames()], "kafka_offset")
+    payload = F.when(is_usable_payload(F.col("parsed"), F.col("value")), F.col("parsed"))
+    decoded = parsed.select(decode_once(payload), "kafka_offset")
+    return decoded.select(*[F.col("data")[name].alias(name) for name in EVENT_PAYLOAD.fieldNames()], "kafka_offset")
 
 
 def enrich_events(parsed: DataFrame, ingest_ts: Column | None = None) -> DataFrame:
@@ -122,7 +131,8 @@ def unparseable_messages(raw: DataFrame) -> DataFrame:
     JSON object. ``bad_timestamp``: an object whose ``timestamp`` is missing,
     null or not a real ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` date-time.
     """
-    probed = raw.select("partition", "offset", probe_payload(F.col("value")).alias("probe"))
+    probed = (raw.select("partition", "offset", decode_once(probe_payload(F.col("value"))))
+              .withColumnRenamed("data", "probe"))
     ts_text = F.col("probe.timestamp")
     ts_ok = ts_text.isNotNull() & ts_text.rlike(ISO_LOCAL_PATTERN) & parse_event_time(ts_text).isNotNull()
     reason = (F.when(~is_json_object(F.col("probe")), F.lit(NO_PAYLOAD))
