@@ -83,9 +83,15 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--books-out", required=True)
     p.add_argument("--chunk-days", type=int, default=31)
 
+    p = sub.add_parser("summarize-sales", help="refresh the daily sales summary (Gold)")
+    p.add_argument("--sales", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--day", type=_day, action="append", help="only these dates (repeatable)")
+
     p = sub.add_parser("report", help="build and save the end-of-day report")
     p.add_argument("--day", type=_day, required=True)
-    p.add_argument("--sales", required=True)
+    p.add_argument("--sales", required=True, help="Silver sales lines, or the sales summary with --summary")
+    p.add_argument("--summary", action="store_true", help="--sales names the daily sales summary")
     p.add_argument("--books", required=True)
     p.add_argument("--history", required=True)
     p.add_argument("--out", required=True)
@@ -151,8 +157,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.command == "replay":
         catalog.replay_days(spark, read_table(spark, args.books, BOOKS), read_table(spark, args.sales, SILVER_LINES),
                             args.start, args.end, args.history, args.books_out, args.chunk_days)
+    elif args.command == "summarize-sales":
+        report.write_sales_summary(read_table(spark, args.sales, SILVER_LINES), args.out, args.day)
     elif args.command == "report":
-        sheets = report.daily_report(read_table(spark, args.sales, SILVER_LINES), read_table(spark, args.books, BOOKS),
+        sales_df = (report.read_sales_summary(spark, args.sales) if args.summary
+                    else read_table(spark, args.sales, SILVER_LINES))
+        sheets = report.daily_report(sales_df, read_table(spark, args.books, BOOKS),
                                      read_table(spark, args.history, BOOKS_HISTORY), args.day,
                                      share_movers=True)
         report.write_report(spark, sheets, args.out, args.day).show(truncate=False)

@@ -175,3 +175,21 @@ def genre_revenue_share(sales_lines: DataFrame) -> DataFrame:
     day_total = F.sum("revenue").over(Window.partitionBy("business_date"))
     return (per_genre.withColumn("share", F.when(day_total != 0, F.col("revenue") / day_total))
             .orderBy(F.col("business_date").asc_nulls_last(), F.col("genre").asc_nulls_last()))
+
+
+SUMMARY_KEYS = ("business_date", "store_id", "isbn", "title")
+
+
+def daily_sales_summary(sales_lines: DataFrame) -> DataFrame:
+    """Units and gross revenue per business date, store, ISBN and title.
+
+    The columns keep the Silver names ``quantity`` and ``line_total`` (now
+    sums), so every sum-based metric here (revenue per date or store, top
+    books, top authors, units sold) gives the same answer from the summary as
+    from the lines, while reading far fewer rows. A group whose quantities are
+    all null keeps a null ``quantity``, as the lines would sum to nothing.
+    """
+    return sales_lines.groupBy(*SUMMARY_KEYS).agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
+        F.sum("line_total").alias("line_total"),
+        F.count(F.lit(1)).alias("lines"))

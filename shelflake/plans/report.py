@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shelflake.operators import popularity, sales
 from shelflake.operators.events import bronze_events, silver_sales
 from shelflake.session import new_run_dir, prepare_session, shared_dir
-from shelflake.sources.tables import on_date, read_named, spread_for_parsing, trailing_dates
+from shelflake.schemas import SALES_SUMMARY
+from shelflake.sources.tables import on_date, read_named, read_table, spread_for_parsing, trailing_dates, write_partitions
 
 # Default report date of the jobs below.
 REPORT_DATE = date(2026, 3, 10)
@@ -273,3 +274,33 @@ SELECT business_date, genre, revenue,
             THEN revenue / sum(revenue) OVER (PARTITION BY business_date) END AS share
 FROM g ORDER BY business_date NULLS LAST, genre NULLS LAST
 """
+
+
+def write_sales_summary(sales_df: DataFrame, path: str, days: list[date] | None = None) -> None:
+    """Refresh the daily sales summary at ``path`` (partitioned by business date).
+
+    With ``days`` only those dates are recomputed and replaced (e.g. after the
+    Silver stream caught up on a day); otherwise every date present is.
+    """
+    lines = sales_df.where(F.col("business_date").isin(list(days))) if days else sales_df
+    write_partitions(sales.daily_sales_summary(lines), path, "business_date")
+
+
+def daily_sales_summary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Build the daily sales summary from Silver sales and return the saved table."""
+    prepare_session(spark)
+    target = out or f"{new_run_dir(spark, 'daily_sales_summary')}/sales_summary"
+    write_sales_summary(read_named(spark, tables_dir, "sales_items"), target)
+    return read_sales_summary(spark, target)
+
+
+def read_sales_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The saved summary with its declared column order."""
+    return read_table(spark, path, SALES_SUMMARY).select(*SALES_SUMMARY.fieldNames())
+
+
+DAILY_SALES_SUMMARY_SQL = """
+SELECT business_date, store_id, isbn, title, CAST(sum(quantity) AS BIGINT) AS quantity,
+       sum(line_total) AS line_total, count(*) AS lines
+FROM sales_items GROUP BY business_date, store_id, isbn, title
+"""

@@ -106,6 +106,17 @@ BESTSELLER_LISTS = T.StructType([
     ])),
 ])
 
+# Gold: units and revenue per business date, store, ISBN and title.
+SALES_SUMMARY = T.StructType([
+    T.StructField("business_date", T.DateType()),
+    T.StructField("store_id", T.StringType()),
+    T.StructField("isbn", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("line_total", T.DoubleType()),
+    T.StructField("lines", T.LongType()),
+])
+
 TABLES = {
     "event_messages": EVENT_MESSAGES,
     "store_events": STORE_EVENTS,

@@ -26,6 +26,14 @@ def test_close_day_and_report_from_the_command_line(spark, small_dir, scratch):
         "report", "--day", "2026-03-10", "--sales", sales, "--books", f"{scratch}/books",
         "--history", os.path.join(small_dir, "books_history.parquet"), "--out", f"{scratch}/report"]))
     assert len(os.listdir(f"{scratch}/report/report_date=2026-03-10")) == 6
+    run(spark, build_parser().parse_args(["summarize-sales", "--sales", sales, "--out", f"{scratch}/summary"]))
+    run(spark, build_parser().parse_args([
+        "report", "--day", "2026-03-10", "--sales", f"{scratch}/summary", "--summary", "--books", f"{scratch}/books",
+        "--history", os.path.join(small_dir, "books_history.parquet"), "--out", f"{scratch}/report2"]))
+    for sheet in ("total_sales_today", "top_3_books_today", "top_authors_7_days", "sales_over_time"):
+        a = spark.read.parquet(f"{scratch}/report/report_date=2026-03-10/{sheet}")
+        b = spark.read.parquet(f"{scratch}/report2/report_date=2026-03-10/{sheet}")
+        assert a.count() == b.count()
 
 
 def test_bronze_and_silver_streams_from_the_command_line(spark, odd_dir, scratch):
