@@ -231,8 +231,10 @@ def top_books_from_messages(spark: SparkSession, tables_dir: str, day: date = RE
     """Metric three computed straight from the raw topic messages.
 
     Messages are parsed into Bronze rows, refined into sales lines and ranked,
-    all in one plan with a single shuffle (the aggregation); useful to check
-    the report against the landed topic when the Silver table is in doubt.
+    all in one plan whose only shuffle on a large input is the aggregation
+    (a small input is first spread over the task slots for decoding); useful
+    to check the report against the landed topic when the Silver table is in
+    doubt.
     """
     prepare_session(spark)
     messages = spread_for_parsing(read_named(spark, tables_dir, "event_messages"))
