@@ -51,6 +51,12 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoints", required=True)
     p.add_argument("--available-now", action="store_true")
 
+    p = sub.add_parser("summary-stream", help="keep the daily sales summary current from Silver sales")
+    p.add_argument("--sales", required=True)
+    p.add_argument("--summary", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--available-now", action="store_true")
+
     p = sub.add_parser("backfill-bronze", help="rebuild Bronze from a message table")
     p.add_argument("--messages", required=True)
     p.add_argument("--table", required=True)
@@ -144,6 +150,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             streams.run_silver_sales(spark, args.bronze, args.sales, f"{root}/sales", drain),
             streams.run_silver_returns(spark, args.bronze, args.returns, f"{root}/returns", drain),
         ])
+    elif args.command == "summary-stream":
+        streams.drain(streams.run_sales_summary(spark, args.sales, args.summary, args.checkpoint, drain))
     elif args.command == "backfill-bronze":
         ingest.backfill_bronze(read_table(spark, args.messages, EVENT_MESSAGES), args.table)
     elif args.command == "backfill-silver":

@@ -144,3 +144,20 @@ def test_chain_runs_continuously_and_catches_up(spark, odd_dir, scratch):
     want = silver_both(bronze_events(messages))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_sales_summary_stream_follows_silver(spark, small_dir, scratch):
+    from shelflake.operators.sales import daily_sales_summary
+    from shelflake.plans.report import read_sales_summary
+    lines = read_named(spark, small_dir, "sales_items")
+    silver = f"{scratch}/sales_items"
+    lines.where("business_date < DATE'2026-03-15'").write.partitionBy("business_date").parquet(silver)
+    ingest.drain(ingest.run_sales_summary(spark, silver, f"{scratch}/summary", f"{scratch}/ck", DRAIN))
+    # Later lines, including more rows for an already summarised date and undated lines.
+    lines.where("NOT business_date < DATE'2026-03-15' OR business_date IS NULL OR business_date = DATE'2026-03-14'") \
+        .write.mode("append").partitionBy("business_date").parquet(silver)
+    ingest.drain(ingest.run_sales_summary(spark, silver, f"{scratch}/summary", f"{scratch}/ck", DRAIN))
+    got = read_sales_summary(spark, f"{scratch}/summary")
+    want = daily_sales_summary(read_table(spark, silver, None).select(*SILVER_COLUMNS))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
