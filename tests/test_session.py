@@ -20,3 +20,12 @@ def test_prepare_session_pins_utc_and_adaptive_execution(spark):
 
 def test_table_path():
     assert table_path("/lake", "books") == "/lake/books.parquet"
+
+
+def test_cluster_profile_sizes_partitions_and_broadcasts(spark):
+    from shelflake.session import CLUSTER_SETTINGS
+    assert CLUSTER_SETTINGS["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "256m"
+    assert int(CLUSTER_SETTINGS["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) >= \
+        int(CLUSTER_SETTINGS["spark.sql.shuffle.partitions"])
+    for key in CLUSTER_SETTINGS:
+        spark.conf.get(key)  # every key is a setting Spark knows
