@@ -161,3 +161,12 @@ def test_sales_summary_stream_follows_silver(spark, small_dir, scratch):
     want = daily_sales_summary(read_table(spark, silver, None).select(*SILVER_COLUMNS))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_spread_decoding_gives_the_same_bronze(spark, odd_dir, scratch):
+    raw = ingest.read_event_stream(spark, "files", path=odd_dir, file_filter="event_messages.parquet")
+    ingest.drain(ingest.run_bronze(raw, f"{scratch}/b", f"{scratch}/ck", DRAIN, decode_tasks=4))
+    got = _no_ingest(read_table(spark, f"{scratch}/b", STORE_EVENTS).select(*BRONZE_COLUMNS))
+    want = _no_ingest(bronze_events(read_named(spark, odd_dir, "event_messages")))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
