@@ -48,6 +48,11 @@ def test_bronze_and_silver_streams_from_the_command_line(spark, odd_dir, scratch
     assert spark.read.parquet(f"{scratch}/bronze").count() == spark.read.parquet(landing).count()
     assert spark.read.parquet(f"{scratch}/sales").count() > 0
     assert spark.read.parquet(f"{scratch}/quarantine").count() > 0
+    run(spark, build_parser().parse_args([
+        "summary-stream", "--sales", f"{scratch}/sales", "--summary", f"{scratch}/summary",
+        "--checkpoint", f"{scratch}/ck/summary", "--available-now"]))
+    summary_lines = spark.read.parquet(f"{scratch}/summary").agg({"lines": "sum"}).first()[0]
+    assert summary_lines == spark.read.parquet(f"{scratch}/sales").count()
 
 
 def test_batch_commands_from_the_command_line(spark, odd_dir, scratch):
