@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from shelflake.operators import popularity, sales
 from shelflake.operators.events import bronze_events, silver_sales
-from shelflake.session import new_run_dir, prepare_session, shared_dir
 from shelflake.schemas import SALES_SUMMARY
-from shelflake.sources.tables import on_date, read_named, read_table, spread_for_parsing, trailing_dates, write_partitions
+from shelflake.session import new_run_dir, prepare_session, shared_dir
+from shelflake.sources.tables import (
+    on_date, read_named, read_table, spread_for_parsing, trailing_dates, write_partitions,
+)
 
 # Default report date of the jobs below.
 REPORT_DATE = date(2026, 3, 10)

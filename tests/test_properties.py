@@ -14,7 +14,8 @@ PROFILE = settings(max_examples=60, deadline=None, suppress_health_check=[Health
 
 # Letters of several scripts, digits, punctuation and white space, including
 # characters whose case mapping is unusual.
-ALPHABET = st.sampled_from(list("abcXYZ éÉàÀçÇñÑöÖ '-2!.,:\t\n ") + ["ß", "İ", "ı", "Σ", "ς", "Ω", "日", "本"])
+ALPHABET = st.sampled_from(list("abcXYZ éÉàÀçÇñÑöÖ '-2!.,:\t\n ")
+                           + ["ß", "İ", "ı", "Σ", "ς", "Ω", "日", "本"])
 
 
 def py_normalize(text):
