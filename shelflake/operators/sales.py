@@ -193,3 +193,19 @@ def daily_sales_summary(sales_lines: DataFrame) -> DataFrame:
         F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
         F.sum("line_total").alias("line_total"),
         F.count(F.lit(1)).alias("lines"))
+
+
+def classic_sales(sales_lines: DataFrame, books: DataFrame, day: date | str, days: int = 7) -> DataFrame:
+    """Units and revenue of classic versus other books over ``[day - days, day]``.
+
+    Lines are reduced to one row per ISBN before the catalog join, as for the
+    author report. ``is_classic`` is null for lines whose ISBN is null or not
+    in the catalog, or whose catalog flag is null; that is a group of its own.
+    """
+    window = trailing_days(sales_lines.select("business_date", "isbn", "quantity", "line_total"), day, days)
+    per_book = window.groupBy("isbn").agg(F.sum("quantity").alias("quantity"),
+                                          F.sum("line_total").alias("line_total"))
+    flagged = per_book.join(books.select("isbn", "is_classic"), on="isbn", how="left")
+    return (flagged.groupBy("is_classic").agg(units_sum("quantity").alias("total_quantity"),
+                                              money_sum("line_total").alias("total_revenue"))
+            .orderBy(F.col("is_classic").asc_nulls_last()))

@@ -308,3 +308,20 @@ SELECT business_date, store_id, isbn, title, CAST(sum(quantity) AS BIGINT) AS qu
        sum(line_total) AS line_total, count(*) AS lines
 FROM sales_items GROUP BY business_date, store_id, isbn, title
 """
+
+
+def classic_books_sales(spark: SparkSession, tables_dir: str, day: date = REPORT_DATE,
+                        days: int = TRAILING_DAYS) -> DataFrame:
+    """Units and revenue of classic versus other books over the trailing window ending on ``day``."""
+    prepare_session(spark)
+    return sales.classic_sales(read_named(spark, tables_dir, "sales_items"),
+                               read_named(spark, tables_dir, "books"), day, days)
+
+
+CLASSIC_BOOKS_SALES_SQL = """
+SELECT b.is_classic, CAST(coalesce(sum(s.quantity), 0) AS BIGINT) AS total_quantity,
+       coalesce(sum(s.line_total), 0.0) AS total_revenue
+FROM sales_items s LEFT JOIN books b ON s.isbn = b.isbn
+WHERE s.business_date BETWEEN DATE '2026-03-10' - INTERVAL 7 DAY AND DATE '2026-03-10'
+GROUP BY b.is_classic ORDER BY b.is_classic NULLS LAST
+"""
