@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.llm import packing, piece_tokens, quality, secret_scan, simhash, sketches, token_counts, topk_search
+from shelflake.llm import (
+    packing, piece_tokens, quality, repeated_passages, secret_scan, simhash, sketches, token_counts, topk_search,
+)
 from shelflake.llm.staging import read_columns
 from shelflake.llm.url_rules import Rule, judge_urls
 
@@ -51,6 +53,16 @@ def piece_token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much of it repeats 50 bytes or more of earlier documents, and a digest of the rest."""
+    docs = repeated_passages.with_repeated_spans(read_columns(spark, tables_dir, "documents", "doc_id", "text"))
+    removed = F.aggregate("repeated", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    return docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.cast("long").alias("n_removed"), F.size("repeated").cast("long").alias("n_spans"),
+        F.sha2(repeated_passages.kept_bytes("text"), 256).alias("kept_sha256"))
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: bytes, tokens, and whether it has more tokens than a long text may have."""
     docs = read_columns(spark, tables_dir, "documents", "doc_id", "text")
