@@ -158,7 +158,8 @@ def with_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column:
     anchors = texts.mapInArrow(_anchors(length), "id long, gram long, around long")
     same, gram = Window.partitionBy("gram", "around"), Window.partitionBy("gram")
     marks = (anchors.withColumns({"earlier": F.min("id").over(same) < F.col("id"),
-                                  "mixed": F.min("around").over(gram) < F.max("around").over(gram)})
+                                  "mixed": (F.min("around").over(gram) < F.max("around").over(gram))
+                                           & (F.min("id").over(gram) < F.max("id").over(gram))})
              .where("earlier or mixed").groupBy("id").agg(
                  F.collect_set(F.when(F.col("earlier"), F.col("around"))).alias("again"),
                  F.collect_set(F.when(~F.col("earlier"), F.col("around"))).alias("open")))

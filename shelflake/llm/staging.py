@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflake.session import new_run_dir, table_path
 
 
+# Drop a query's shuffle files when it ends, not when the driver next collects its garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stage(df: DataFrame, run_dir: str, name: str) -> DataFrame:
     """Write ``df`` once under ``run_dir`` and return the stored table, which has no lineage."""
-    path = f"{run_dir}/{name}"
-    df.write.parquet(path)
+    path, conf = f"{run_dir}/{name}", df.sparkSession.conf
+    before = conf.get(CLEAN_UP, "false")
+    conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
