@@ -6,7 +6,7 @@ positions are put into buckets and the buckets refined, as in bucket-pointer ref
 
 1. By q-gram. Of each ``length``-byte string only the q-gram with the smallest
    hash is sent, its anchor. Equal strings have equal anchors, and neighbouring
-   strings mostly share one, so about one position in seventeen travels.
+   strings mostly share one, so about one position in fourteen travels.
 2. By the text on both sides of the anchor, as far as any string through it
    reaches. Where that agrees with an earlier document, all those strings repeat.
 3. Where an anchor's bucket still holds different surroundings, by the
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelflake.llm.staging import new_run_dir, stage
 
-GRAM = 18
+GRAM = 24
 BYTES_AT_ONCE = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
