@@ -8,6 +8,8 @@ range of ranks within one length, and documents take their slots by rank.
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -35,10 +37,13 @@ class ByteEncoder:
         ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in spec["model"]["vocab"].items()}
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.words = Memo(self._encode)
 
     def _encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        if self.special.search(text):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -63,21 +68,20 @@ def pieces_of(docs: DataFrame, tokenizer_path: str, end_id: int, size: int, text
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    @F.arrow_udf("array<binary>")
+    @F.arrow_udf("array<struct<start:long,ids:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
-        encoder, rows = byte_encoder(tokenizer_path), []
+        encoder, ends, starts, pieces = byte_encoder(tokenizer_path), [0], [], []
         for text in texts.to_pylist():
             ids = encoder.encode(text or "") + end
-            first = len(ids) % (4 * size) or 4 * size
-            rows.append([ids[:first], *(ids[i:i + 4 * size] for i in range(first, len(ids), 4 * size))])
-        return pa.array(rows, pa.list_(pa.binary()))
+            cuts = [0, *range(len(ids) % (4 * size) or 4 * size, len(ids), 4 * size), len(ids)]
+            starts += [c // 4 for c in cuts[:-1]]
+            pieces += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+            ends.append(len(pieces))
+        rows = pa.StructArray.from_arrays([pa.array(starts, pa.int64()), pa.array(pieces, pa.binary())], ["start", "ids"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
     others = [c for c in docs.columns if c != text_column]
-    length = (F.octet_length("ids") / 4).cast("long")
-    first = (F.octet_length(F.element_at("_cut", 1)) / 4).cast("long")
-    return (docs.withColumn("_cut", cut(text_column)).select(*others, "_cut", F.posexplode("_cut").alias("piece", "ids"))
-            .withColumns({"length": length, "start": F.when(F.col("piece") == 0, 0).otherwise(
-                first + (F.col("piece") - 1) * size).cast("long")})
-            .select(*others, "piece", "start", "length", "ids"))
+    return (docs.select(*others, F.posexplode(cut(text_column)).alias("piece", "_cut"))
+            .select(*others, "piece", "_cut.start", (F.octet_length("_cut.ids") / 4).cast("long").alias("length"), "_cut.ids"))
 
 
 def plan(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int, int]]:

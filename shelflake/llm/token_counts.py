@@ -39,6 +39,7 @@ class PrefixCounter:
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.fits = Memo(self._fits)
+        self.words = Memo(self._word_tokens)
         self.pieces = Memo(self._piece_tokens)
 
     def _encode(self, text: str, closed: bool) -> list[str]:
@@ -53,37 +54,41 @@ class PrefixCounter:
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols
 
-    def _fits(self, tokens: tuple[str, str, bool]) -> bool:
-        """Whether two tokens in a row are how their joined text is encoded."""
-        left, right, closed = tokens
-        return self._encode(left + right, closed) == [t for t in (left, right + self.end * closed) if t]
-
-    def _last(self, word: str, end: int, lasts: list[str], closed: bool) -> int:
-        """Where the last token of ``word[:end]`` starts."""
-        for start in range(max(0, end - self.longest), end):
-            token = word[start:end]
-            if token + self.end * closed in self.vocabulary and self.fits[lasts[start], token, closed]:
-                return start
-        raise ValueError(f"the vocabulary can't spell {word!r}")
+    def _fits(self, tokens: tuple[str, str]) -> bool:
+        """Whether two tokens in a row are how their joined text is encoded; the first may be empty."""
+        left, right = tokens
+        closed = bool(self.end) and right.endswith(self.end)
+        return self._encode(left + (right[:-len(self.end)] if closed else right), closed) == [t for t in tokens if t]
 
     def word_prefix_tokens(self, word: str, every: bool = True) -> list[int]:
         """Token counts of the prefixes of one pre-tokenized word, each taken as a whole word.
 
         With ``every`` off, only that of the word itself.
         """
-        lasts, counts, found = [""], [0], []
+        vocabulary, fits, lasts, counts, found = self.vocabulary, self.fits, [""], [0], []
         for end in range(1, len(word) + 1):
+            first = max(0, end - self.longest)
             if every or end == len(word):
-                found.append(counts[self._last(word, end, lasts, True)] + 1)
+                for start in range(first, end):
+                    token = word[start:end] + self.end
+                    if token in vocabulary and fits[lasts[start], token]:
+                        found.append(counts[start] + 1)
+                        break
             if end < len(word):
-                start = self._last(word, end, lasts, False)
-                lasts.append(word[start:end])
-                counts.append(counts[start] + 1)
+                for start in range(first, end):
+                    token = word[start:end]
+                    if token in vocabulary and fits[lasts[start], token]:
+                        lasts.append(token)
+                        counts.append(counts[start] + 1)
+                        break
         return found
 
+    def _word_tokens(self, word: str) -> int:
+        return self.word_prefix_tokens(word, every=False)[0]
+
     def _piece_tokens(self, piece: str) -> int:
         plain = self.special.split(piece)
-        return len(plain) - 1 + sum(self.word_prefix_tokens(word, every=False)[0] for part in plain if part
+        return len(plain) - 1 + sum(self.words[word] for part in plain if part
                                     for word, _ in self.split(self.normalize(part)))
 
     def prefix_tokens(self, text: str) -> np.ndarray:
