@@ -80,6 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--history", required=True)
     p.add_argument("--open-first", action="store_true", help="apply the opening decay first (whole day)")
     p.add_argument("--summary", action="store_true", help="--sales names the daily sales summary")
+    p.add_argument("--bronze", help="with --sales-checkpoint: first refine what Bronze holds into --sales")
+    p.add_argument("--sales-checkpoint", help="checkpoint of the Silver sales stream, which must not run meanwhile")
 
     p = sub.add_parser("replay", help="replay the popularity cycle over a date range")
     p.add_argument("--start", type=_day, required=True)
@@ -162,7 +164,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         write_snapshot(catalog.load_catalog(books, lists, args.day), args.books_out)
     elif args.command == "close-day":
         catalog.close_business_day(spark, args.books, args.sales, args.day, args.books_out, args.history,
-                                   open_first=args.open_first, from_summary=args.summary)
+                                   open_first=args.open_first, from_summary=args.summary,
+                                   bronze_path=args.bronze, sales_checkpoint=args.sales_checkpoint)
     elif args.command == "replay":
         catalog.replay_days(spark, read_table(spark, args.books, BOOKS), read_table(spark, args.sales, SILVER_LINES),
                             args.start, args.end, args.history, args.books_out, args.chunk_days)

@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact cent arithmetic: prices are taken to the nearest cent as decimals, so the
-# recomputed total does not depend on floating-point summation order.
-_CENTS = "decimal(18,2)"
+# recomputed total does not depend on floating-point summation order. Amounts beyond
+# this range, where cents no longer exist in a double, are compared as doubles.
+_CENTS = "decimal(28,2)"
 _TOTAL = "decimal(38,2)"
 
 
@@ -23,16 +24,21 @@ def to_cents(amount: Column) -> Column:
 
 
 def basket_total_exact(items: Column) -> Column:
-    """``sum(round(price, 2) * max(quantity, 0))`` as an exact decimal; 0 for an empty basket."""
-    return F.aggregate(
-        items, F.lit(0).cast(_TOTAL),
-        lambda acc, x: (acc + to_cents(x["price"]) * F.greatest(x["quantity"], F.lit(0))).cast(_TOTAL),
-    )
+    """``sum(round(price, 2) * max(quantity, 0))`` as an exact decimal; 0 for an empty basket, null if out of range."""
+    return F.aggregate(items, F.lit(0).cast(_TOTAL), lambda acc, x: F.try_add(
+        acc, F.try_multiply(to_cents(x["price"]), F.greatest(x["quantity"], F.lit(0)))).try_cast(_TOTAL))
 
 
 def basket_total(items: Column) -> Column:
     """The basket total recomputed from the items, as a double."""
-    return basket_total_exact(items).cast("double")
+    rounded = F.aggregate(items, F.lit(0.0), lambda acc, x: acc + F.round(x["price"], 2) * F.greatest(x["quantity"], F.lit(0)))
+    return F.coalesce(basket_total_exact(items).cast("double"), rounded)
+
+
+def total_differs(items: Column, total_amount: Column) -> Column:
+    """Whether a stated total, to the nearest cent, is not the recomputed one, however large they are."""
+    return F.coalesce(to_cents(total_amount) != basket_total_exact(items),
+                      F.round(total_amount, 2) != basket_total(items))
 
 
 def basket_is_checkable(items: Column, total_amount: Column) -> Column:

@@ -73,9 +73,12 @@ def fallback_price(genre: Column, isbn: Column) -> Column:
     return (low_expr + F.pmod(h, span_expr)) / F.lit(100.0)
 
 
+PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def resolve_price(price_text: Column, genre: Column, isbn: Column) -> Column:
     """The listed price when it is a non-zero number, else the fallback price."""
-    listed = price_text.try_cast("double")
+    listed = F.when(price_text.rlike(PLAIN_NUMBER), price_text.try_cast("double"))
     usable = listed.isNotNull() & (listed != F.lit(0.0))
     return F.when(usable, listed).otherwise(fallback_price(genre, isbn))
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflake.functions.basket import basket_is_checkable, basket_total_exact, basket_units, to_cents
+from shelflake.functions.basket import basket_is_checkable, basket_total, basket_units, total_differs
 from shelflake.operators.events import PURCHASE, filter_event_type
 from shelflake.sources.tables import on_date
 
@@ -78,7 +78,7 @@ def basket_stats(bronze: DataFrame, day: date | str) -> DataFrame:
         n.alias("count"),
         F.coalesce(F.sum(F.when(F.col("u").isNull(), F.col("c"))), F.lit(0)).cast("bigint").alias("null_count"),
         (s1.cast("double") / n).alias("mean"),
-        F.when(n >= 2, F.sqrt((n * s2 - s1 * s1).cast("double") / (n * (n - 1)).cast("double"))).alias("std"),
+        F.when(n >= 2, F.sqrt((n * s2 - s1 * s1).cast("double") / (n.cast("double") * (n - 1)))).alias("std"),
         F.min("u").alias("min"),
         *[quart[q].alias(f"q{int(q * 100)}") for q in QUARTILES],
         F.max("u").alias("max"),
@@ -97,11 +97,10 @@ def basket_total_mismatches(bronze: DataFrame) -> DataFrame:
     Rows with a null total or basket, or an item lacking price or quantity, are
     not checked. Every event type is checked and repeats are kept.
     """
-    expected = basket_total_exact(F.col("items"))
     return (bronze.where(basket_is_checkable(F.col("items"), F.col("total_amount")))
-            .where(to_cents(F.col("total_amount")) != expected)
+            .where(total_differs(F.col("items"), F.col("total_amount")))
             .select("kafka_offset", "event_type", "business_date", "total_amount",
-                    expected.cast("double").alias("expected_total")))
+                    basket_total(F.col("items")).alias("expected_total")))
 
 
 def arrival_lag(bronze: DataFrame) -> DataFrame:
@@ -135,7 +134,8 @@ def inventory_net_change(bronze: DataFrame) -> DataFrame:
              .where(F.col("item").isNotNull()))
     return (items.groupBy("store_id", F.col("item.isbn").alias("isbn"))
             .agg(F.count(F.lit(1)).alias("adjustments"),
-                 F.coalesce(F.sum(F.col("item.quantity").cast("bigint")), F.lit(0).cast("bigint"))
+                 F.coalesce(F.sum(F.when(F.col("item.isbn").isNotNull(), F.col("item.quantity").cast("bigint"))),
+                            F.lit(0).cast("bigint"))
                  .alias("net_units")))
 
 

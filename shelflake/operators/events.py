@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelflake.functions.events import (
-    ISO_LOCAL_PATTERN, is_json_object, is_usable_payload, parse_event_time, parse_payload_flagged, probe_payload,
-    utc_date,
+    ISO_LOCAL_PATTERN, is_json_object, parse_event_time, parse_payload, payload_fields, utc_date,
 )
 from shelflake.schemas import EVENT_PAYLOAD, SILVER_COLUMNS, STORE_EVENTS
 
@@ -40,11 +40,9 @@ def parse_events(raw: DataFrame) -> DataFrame:
     Every message gives exactly one row; a message without a readable payload
     gives a row whose payload fields are all null.
     """
-    parsed = raw.select(parse_payload_flagged(F.col("value"), EVENT_PAYLOAD).alias("parsed"), "value",
-                        F.col("offset").alias("kafka_offset"))
-    payload = F.when(is_usable_payload(F.col("parsed"), F.col("value")), F.col("parsed"))
-    decoded = parsed.select(decode_once(payload), "kafka_offset")
-    return decoded.select(*[F.col("data")[name].alias(name) for name in EVENT_PAYLOAD.fieldNames()], "kafka_offset")
+    decoded = raw.select(decode_once(parse_payload(F.col("value"), EVENT_PAYLOAD)), "value",
+                         F.col("offset").alias("kafka_offset"))
+    return decoded.select(*payload_fields(F.col("data"), F.col("value"), EVENT_PAYLOAD), "kafka_offset")
 
 
 def enrich_events(parsed: DataFrame, ingest_ts: Column | None = None) -> DataFrame:
@@ -120,6 +118,7 @@ def silver_both(bronze: DataFrame) -> DataFrame:
     return item_lines(explode_items(kept, line_kind.alias("line_kind")), "line_kind")
 
 
+TIMESTAMP_ONLY = T.StructType([EVENT_PAYLOAD["timestamp"]])
 NO_PAYLOAD = "no_payload"
 BAD_TIMESTAMP = "bad_timestamp"
 
@@ -131,11 +130,10 @@ def unparseable_messages(raw: DataFrame) -> DataFrame:
     JSON object. ``bad_timestamp``: an object whose ``timestamp`` is missing,
     null or not a real ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` date-time.
     """
-    probed = (raw.select("partition", "offset", decode_once(probe_payload(F.col("value"))))
-              .withColumnRenamed("data", "probe"))
-    ts_text = F.col("probe.timestamp")
+    probed = raw.select("partition", "offset", "value", decode_once(parse_payload(F.col("value"), TIMESTAMP_ONLY)))
+    ts_text = payload_fields(F.col("data"), F.col("value"), TIMESTAMP_ONLY)[0]
     ts_ok = ts_text.isNotNull() & ts_text.rlike(ISO_LOCAL_PATTERN) & parse_event_time(ts_text).isNotNull()
-    reason = (F.when(~is_json_object(F.col("probe")), F.lit(NO_PAYLOAD))
+    reason = (F.when(~is_json_object(F.col("data")), F.lit(NO_PAYLOAD))
               .when(~F.coalesce(ts_ok, F.lit(False)), F.lit(BAD_TIMESTAMP)))
     return (probed.select("partition", "offset", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))

@@ -209,3 +209,19 @@ def classic_sales(sales_lines: DataFrame, books: DataFrame, day: date | str, day
     return (flagged.groupBy("is_classic").agg(units_sum("quantity").alias("total_quantity"),
                                               money_sum("line_total").alias("total_revenue"))
             .orderBy(F.col("is_classic").asc_nulls_last()))
+
+
+def weekly_store_trend(lines: DataFrame) -> DataFrame:
+    """Revenue per store and ISO week, and its change from the calendar week just before.
+
+    The change is null where the store has no lines in that week. Lines without a date
+    form one group per store, and a null store is a store of its own.
+    """
+    day = F.col("business_date")
+    weeks = (lines.groupBy("store_id", F.to_date(F.date_trunc("week", day)).alias("monday"))
+             .agg(F.coalesce(F.sum("line_total"), F.lit(0.0)).alias("total_sales")))
+    order = Window.partitionBy("store_id").orderBy("monday")
+    follows = F.lag("monday").over(order) == F.date_sub("monday", 7)
+    return weeks.select("store_id", F.extract(F.lit("YEAROFWEEK"), "monday").cast("int").alias("iso_year"),
+                        F.weekofyear("monday").alias("iso_week"), "total_sales",
+                        F.when(follows, F.col("total_sales") - F.lag("total_sales").over(order)).alias("change"))

@@ -254,7 +254,7 @@ def inventory_net_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 INVENTORY_NET_CHANGE_SQL = """
 SELECT store_id, item.isbn AS isbn, count(*) AS adjustments,
-       CAST(coalesce(sum(item.quantity), 0) AS BIGINT) AS net_units
+       CAST(coalesce(sum(CASE WHEN item.isbn IS NOT NULL THEN item.quantity END), 0) AS BIGINT) AS net_units
 FROM (SELECT store_id, unnest(items) AS item FROM store_events WHERE event_type = 'inventory_adjustment')
 WHERE item IS NOT NULL
 GROUP BY store_id, item.isbn

@@ -16,11 +16,15 @@ from shelflake.operators.events import (
 )
 from shelflake.schemas import SILVER_COLUMNS, SILVER_LINES, STORE_EVENTS
 from shelflake.session import new_run_dir, prepare_session
-from shelflake.sources.tables import read_named, read_table, spread_for_parsing, write_partitions
+from shelflake.sources.tables import read_named, read_table, refuse_streamed_table, write_partitions
 
 
 def backfill_bronze(messages: DataFrame, target: str) -> None:
-    """Rebuild Bronze from a whole message table into ``target``, replacing the dates it covers."""
+    """Rebuild Bronze from a whole message table into ``target``, replacing the dates it covers.
+
+    A table that a stream writes is refused: its readers trust the stream's own file log.
+    """
+    refuse_streamed_table(messages.sparkSession, target)
     write_partitions(bronze_events(messages), target, "business_date")
 
 
@@ -28,7 +32,7 @@ def bronze_backfill(spark: SparkSession, tables_dir: str, target: str | None = N
     """Bronze rebuilt in batch from the message table, read back from the written table."""
     prepare_session(spark)
     target = target or f"{new_run_dir(spark, 'bronze_backfill')}/store_events"
-    backfill_bronze(spread_for_parsing(read_named(spark, tables_dir, "event_messages")), target)
+    backfill_bronze(read_named(spark, tables_dir, "event_messages"), target)
     return read_table(spark, target, STORE_EVENTS).select(*BRONZE_COLUMNS)
 
 
@@ -45,6 +49,7 @@ def backfill_silver(bronze: DataFrame, root: str) -> None:
     ``business_date`` partitions, and only those present in the output are
     replaced.
     """
+    refuse_streamed_table(bronze.sparkSession, root)
     write_partitions(silver_both(bronze), root, ["line_kind", "business_date"])
 
 
@@ -81,6 +86,6 @@ def unparseable_messages(spark: SparkSession, tables_dir: str, target: str | Non
     """Messages with no usable event, written to a quarantine table beside Bronze and read back."""
     prepare_session(spark)
     target = target or f"{new_run_dir(spark, 'unparseable_messages')}/quarantine"
-    messages = spread_for_parsing(read_named(spark, tables_dir, "event_messages"))
+    messages = read_named(spark, tables_dir, "event_messages")
     quarantine_rows(messages).write.mode("overwrite").parquet(target)
     return spark.read.schema("partition int, offset bigint, reason string").parquet(target)

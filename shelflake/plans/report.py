@@ -18,7 +18,7 @@ from shelflake.operators.events import bronze_events, silver_sales
 from shelflake.schemas import SALES_SUMMARY
 from shelflake.session import new_run_dir, prepare_session, shared_dir
 from shelflake.sources.tables import (
-    on_date, read_named, read_table, spread_for_parsing, trailing_dates, write_partitions,
+    on_date, read_named, read_table, trailing_dates, write_partitions,
 )
 
 # Default report date of the jobs below.
@@ -239,7 +239,7 @@ def top_books_from_messages(spark: SparkSession, tables_dir: str, day: date = RE
     doubt.
     """
     prepare_session(spark)
-    messages = spread_for_parsing(read_named(spark, tables_dir, "event_messages"))
+    messages = read_named(spark, tables_dir, "event_messages")
     return sales.top_books(silver_sales(bronze_events(messages)), day, k)
 
 
@@ -287,7 +287,7 @@ def write_sales_summary(sales_df: DataFrame, path: str, days: list[date] | None
     Silver stream caught up on a day); otherwise every date present is.
     """
     lines = sales_df.where(F.col("business_date").isin(list(days))) if days else sales_df
-    write_partitions(sales.daily_sales_summary(lines), path, "business_date")
+    write_partitions(sales.daily_sales_summary(lines), path, "business_date", rebalance=True)
 
 
 def daily_sales_summary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -325,3 +325,18 @@ FROM sales_items s LEFT JOIN books b ON s.isbn = b.isbn
 WHERE s.business_date BETWEEN DATE '2026-03-10' - INTERVAL 7 DAY AND DATE '2026-03-10'
 GROUP BY b.is_classic ORDER BY b.is_classic NULLS LAST
 """
+
+
+def weekly_store_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per store and ISO week, with the change from the previous week."""
+    return sales.weekly_store_trend(read_named(spark, tables_dir, "sales_items"))
+
+
+WEEKLY_STORE_TREND_SQL = """
+WITH w AS (SELECT store_id, isoyear(business_date) AS y, week(business_date) AS w,
+                  date_trunc('week', business_date) AS monday, coalesce(sum(line_total), 0.0) AS total
+           FROM sales_items GROUP BY ALL)
+SELECT a.store_id, CAST(a.y AS INTEGER) AS iso_year, CAST(a.w AS INTEGER) AS iso_week, a.total AS total_sales,
+       a.total - b.total AS change
+FROM w a LEFT JOIN w b ON a.store_id IS NOT DISTINCT FROM b.store_id AND b.monday = a.monday - INTERVAL 7 DAY
+"""

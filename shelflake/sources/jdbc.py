@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -29,12 +30,11 @@ def string_range_predicates(column: str, boundaries: list[str]) -> list[str]:
     return preds
 
 
-def isbn_boundaries(parts: int) -> list[str]:
-    """Boundaries for ``parts`` ranges of 13-digit ISBNs (978/979 prefixes), by leading digits."""
-    parts = max(parts, 2)
-    # Spread evenly over the 978000... to 979999... range of 2 * 10^10 values.
-    low, span = 978 * 10**10, 2 * 10**10
-    return [str(low + span * i // parts) for i in range(1, parts)]
+def isbn_boundaries(books: DataFrame, parts: int) -> list[str]:
+    """Boundaries that split the ISBNs of a known catalog, e.g. the last one read, into ``parts`` like ranges."""
+    steps = [i / parts for i in range(1, parts)]
+    cuts = books.select(F.col("isbn").try_cast("long").alias("n")).agg(F.percentile_approx("n", steps)).first()[0]
+    return [f"{cut:013d}" for cut in sorted(set(cuts or []))]
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -47,11 +47,15 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType,
     """Read ``table`` whole, split into parallel range reads over the string ``key``.
 
     Column types are declared (``customSchema``), so a database that stores
-    ISBNs as numbers or dates as text still yields the catalog's types.
+    ISBNs as numbers or dates as text still yields the catalog's types. Without
+    ``boundaries`` the ISBN keys are read once, alone, to split them evenly.
     """
     props = {"customSchema": _ddl(schema), "fetchsize": str(fetch_size), **(properties or {})}
     if key:
-        preds = string_range_predicates(key, boundaries or isbn_boundaries(8))
+        if boundaries is None:
+            keys = spark.read.jdbc(url, f"(SELECT {key} AS isbn FROM {table}) AS keys", properties=properties or {})
+            boundaries = isbn_boundaries(keys.select(F.col("isbn").cast("string")), 8)
+        preds = string_range_predicates(key, boundaries)
         df = spark.read.jdbc(url, table, predicates=preds, properties=props)
     else:
         df = spark.read.jdbc(url, table, properties=props)

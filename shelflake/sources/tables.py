@@ -79,27 +79,46 @@ def read_table_stream(spark: SparkSession, path: str, schema: T.StructType, fmt:
     return reader.load(path)
 
 
-def _normalize(path: str) -> str:
-    path = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-    return path
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` with its scheme and host, and the file system it is on."""
+    raw = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = raw.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.makeQualified(raw), system
+
+
+def input_roots(df: DataFrame) -> list[str]:
+    """The folders and files that the scans of ``df`` were pointed at, fully qualified."""
+    leaves, roots = df._jdf.queryExecution().optimizedPlan().collectLeaves(), []
+    for i in range(leaves.size()):
+        relation = leaves.apply(i)
+        if relation.getClass().getSimpleName() == "LogicalRelation" and hasattr(relation.relation(), "location"):
+            paths = relation.relation().location().rootPaths()
+            roots += [paths.apply(j).toString() for j in range(paths.size())]
+    return roots
 
 
 def assert_not_input(df: DataFrame, target: str) -> None:
     """Refuse to write ``df`` over a location it reads from.
 
     Overwriting a path that the same plan scans deletes the data before it is
-    read, so catalog snapshots always go to a new location. The check uses
-    the scan's file listing, which the driver holds anyway to plan the scan.
+    read, so catalog snapshots always go to a new location. Root paths are
+    compared, whatever the number of files under them; a target inside or above an
+    input is refused too.
     """
-    target_norm = _normalize(target) + "/"
-    for source in df.inputFiles():
-        if (_normalize(source) + "/").startswith(target_norm):
+    goal = _hadoop_path(df.sparkSession, target)[0].toString().rstrip("/") + "/"
+    for source in input_roots(df):
+        root = _hadoop_path(df.sparkSession, source)[0].toString().rstrip("/") + "/"
+        if root.startswith(goal) or goal.startswith(root):
             raise ValueError(f"refusing to overwrite {target}: the job reads from it")
 
 
+def refuse_streamed_table(spark: SparkSession, target: str) -> None:
+    """Refuse a batch write into a Parquet table that a stream maintains."""
+    log, system = _hadoop_path(spark, f"{target.rstrip('/')}/_spark_metadata")
+    if system.exists(log):
+        raise ValueError(f"refusing to write to {target}: a stream maintains it")
+
+
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a whole new table snapshot to ``path`` (never one of its inputs)."""
     assert_not_input(df, path)
@@ -146,18 +165,3 @@ def trailing_dates(df: DataFrame, day: date | str, days: int, column: str = "bus
     end = day if isinstance(day, date) else date.fromisoformat(str(day))
     start = end - timedelta(days=days)
     return df.where(F.col(column).between(F.lit(start), F.lit(end)))
-
-
-def spread_for_parsing(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Spread a small scan over more tasks before CPU-heavy decoding.
-
-    JSON decoding costs far more than moving the raw bytes, and a scan of a
-    few large row groups yields only a few tasks. When the scan has fewer
-    partitions than the cluster has task slots, the rows are repartitioned
-    round-robin first; a large input, already split into many partitions by
-    the reader, is left as it is.
-    """
-    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

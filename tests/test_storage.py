@@ -84,7 +84,7 @@ def test_replication_copies_and_replaces(spark, odd_dir, scratch):
 def test_jdbc_ranges_cover_every_isbn_once(spark, small_dir):
     books = read_named(spark, small_dir, "books").select("isbn").union(
         spark.createDataFrame([(None,), ("0",), ("9999999999999",), ("978'x",)], "isbn string"))
-    preds = string_range_predicates("isbn", isbn_boundaries(8))
+    preds = string_range_predicates("isbn", isbn_boundaries(read_named(spark, small_dir, "books"), 8))
     hits = None
     for pred in preds:
         part = books.where(pred).withColumn("_p", F.lit(pred))
@@ -92,6 +92,8 @@ def test_jdbc_ranges_cover_every_isbn_once(spark, small_dir):
     per_row = hits.groupBy("isbn").count()
     assert per_row.where("count <> 1").count() == 0
     assert hits.count() == books.count()
+    sizes = [r["count"] for r in hits.where("isbn LIKE '97%'").groupBy("_p").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
     with pytest.raises(ValueError):
         string_range_predicates("isbn", ["b", "a"])
     assert BOOKS_COLUMNS[0] == "isbn"
