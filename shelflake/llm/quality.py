@@ -30,7 +30,7 @@ def _hashes(word: str) -> bytes:
     return np.array([crc32(part.encode()) for part in PARTS.findall(word.lower())], np.uint32).tobytes()
 
 
-_parts = Memo(_hashes)
+_parts = Memo(_hashes, limit=100_000)
 
 
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
