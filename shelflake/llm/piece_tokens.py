@@ -22,10 +22,17 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NEVER = np.iinfo(np.int32).max
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+LONG_WORD = re.compile(r"(?s).{65}").match  # not worth a place in the cache
 CHARS_AT_ONCE = 1 << 21
 TABLE_BITS = 19
 CACHED_WORDS = 400_000
-LONGEST_CACHED = 64
+
+
+def split_words(text: str) -> list[str]:
+    """Words of a normalised text, each with the spaces before it."""
+    if text.startswith(SPACE) and SPACE * 2 not in text and not text.endswith(SPACE):
+        return [SPACE + word for word in text[1:].split(SPACE)]
+    return WORD.findall(text)
 
 
 def _one_mark_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -178,7 +185,7 @@ class PieceModel:
             # A few megabytes of text at a time keep the flat arrays small.
             split, chars = [], 0
             while at < len(texts) and (not split or chars < CHARS_AT_ONCE):
-                split.append(WORD.findall(self.processor.normalize(texts[at])))
+                split.append(split_words(self.processor.normalize(texts[at])))
                 chars += len(texts[at])
                 at += 1
             if len(self.cache) > CACHED_WORDS:
@@ -189,9 +196,8 @@ class PieceModel:
                 known.update(zip(new, self._encode_words(new)))
             for words in split:
                 result.append(np.frombuffer(b"".join([*map(known.__getitem__, words), end]), np.int32))
-            for word in new:
-                if len(word) > LONGEST_CACHED:
-                    del known[word]
+            for word in filter(LONG_WORD, new):
+                del known[word]
         return result
 
     def decode(self, ids: list[int]) -> str:
@@ -227,5 +233,5 @@ def with_decoded_text(docs: DataFrame, model_path: str, ids_column: str = "ids",
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         model = piece_model(model_path)
-        return pa.array([model.decode(x.values.to_pylist() if x.is_valid else []) for x in ids], pa.string())
+        return pa.array([model.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in ids], pa.string())
     return docs.withColumn(text_column, decode(ids_column))
