@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from shelflake.functions.events import (
     ISO_LOCAL_PATTERN, is_json_object, parse_event_time, parse_payload, payload_fields, utc_date,
 )
-from shelflake.schemas import EVENT_PAYLOAD, SILVER_COLUMNS, STORE_EVENTS
+from shelflake.schemas import EVENT_PAYLOAD, STORE_EVENTS
 
 PURCHASE = "purchase"
 RETURN = "return"
@@ -105,11 +105,6 @@ def silver_returns(bronze: DataFrame) -> DataFrame:
     return silver_lines(bronze, RETURN)
 
 
-def tag_lines(lines: DataFrame, line_kind: str) -> DataFrame:
-    """Prefix Silver lines with a constant ``line_kind`` column."""
-    return lines.select(F.lit(line_kind).alias("line_kind"), *SILVER_COLUMNS)
-
-
 def silver_both(bronze: DataFrame) -> DataFrame:
     """Sales and return lines from one Bronze scan, tagged ``sale`` or ``return``."""
     kind = F.col("event_type")

@@ -57,12 +57,6 @@ def on_date(df: DataFrame, day: date | str, column: str = "business_date") -> Da
     return df.where(F.col(column) == F.lit(day).cast("date"))
 
 
-def read_partition(spark: SparkSession, path: str, day: date | str, schema: T.StructType | None = None,
-                   fmt: str = "parquet", column: str = "business_date") -> DataFrame:
-    """Scan the rows of one business date."""
-    return on_date(read_table(spark, path, schema, fmt), day, column)
-
-
 def read_table_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                       file_filter: str | None = None,
                       options: dict[str, str] | None = None) -> DataFrame:
