@@ -13,6 +13,10 @@ positions are put into buckets and the buckets refined, as in bucket-pointer ref
    strings themselves.
 
 Each step only looks at buckets that the one before left undecided.
+
+A q-gram that a large part of all texts has would make one huge bucket. Such
+buckets are dealt into shares by document. What repeats within a share repeats;
+the first of each share goes on to the next step, which compares them all.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from shelflake.llm.staging import new_run_dir, stage
 
 GRAM = 24
 BYTES_AT_ONCE = 1 << 20
+COMMON_SAMPLE = 0.02  # of the texts, to find common q-grams; decides how rows are spread, not what is found
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 TABLES = np.random.default_rng(20).integers(0, 2 ** 64, (2, 256), np.uint64)  # a random number per byte, for two hashes
@@ -118,8 +123,9 @@ def _undecided(length: int):
                 for i, (key, marks) in enumerate(zip(part.column("id"), part.column("open"))):
                     own = np.arange(found.first[i], found.first[i + 1])
                     own = own[_marked(found.around[found.anchor_of[own]], marks)]
-                    yield pa.RecordBatch.from_pydict({"id": np.full(len(own), key.as_py(), np.int64),
-                                                      "gram": found.gram[found.anchor_of[own]], "string": found.whole(own)})
+                    strings, at = np.unique(found.whole(own), return_index=True)
+                    yield pa.RecordBatch.from_pydict({"id": np.full(len(at), key.as_py(), np.int64),
+                                                      "gram": found.gram[found.anchor_of[own[at]]], "string": strings})
     return run
 
 
@@ -144,6 +150,15 @@ def _spans(length: int):
     return spans
 
 
+def _common_grams(texts: DataFrame, length: int, run_dir: str) -> tuple[list[int], int]:
+    """Q-grams with more than an average task's share of a sample's anchors, fewer than there are tasks; and that number."""
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    anchors = texts.sample(COMMON_SAMPLE, seed=1).mapInArrow(_anchors(length), "id long, gram long, around long")
+    counts = stage(anchors.groupBy("gram").agg(F.count("*").alias("n")), run_dir, "gram-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [r["gram"] for r in counts.where(F.col("n") * tasks > total).collect()], tasks
+
+
 def with_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50) -> DataFrame:
     """Add ``repeated``: the byte spans ``(start, end)`` covered by strings that start in a document with a smaller id.
 
@@ -155,18 +170,28 @@ def with_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column:
     run_dir = new_run_dir(docs.sparkSession, "passages")
     texts = docs.where(F.col(id_column).isNotNull() & (F.octet_length(text_column) >= length)).select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
-    anchors = texts.mapInArrow(_anchors(length), "id long, gram long, around long")
-    same, gram = Window.partitionBy("gram", "around"), Window.partitionBy("gram")
+    common, tasks = _common_grams(texts, length, run_dir)
+    share = F.when(F.col("gram").isin(common), F.pmod(F.xxhash64("id"), F.lit(tasks)))
+
+    anchors = texts.mapInArrow(_anchors(length), "id long, gram long, around long").withColumn("share", share)
+    same, gram = Window.partitionBy("gram", "share", "around"), Window.partitionBy("gram", "share")
     marks = (anchors.withColumns({"earlier": F.min("id").over(same) < F.col("id"),
-                                  "mixed": (F.min("around").over(gram) < F.max("around").over(gram))
-                                           & (F.min("id").over(gram) < F.max("id").over(gram))})
+                                  "mixed": F.col("share").isNotNull()
+                                           | ((F.min("around").over(gram) < F.max("around").over(gram))
+                                              & (F.min("id").over(gram) < F.max("id").over(gram)))})
              .where("earlier or mixed").groupBy("id").agg(
                  F.collect_set(F.when(F.col("earlier"), F.col("around"))).alias("again"),
                  F.collect_set(F.when(~F.col("earlier"), F.col("around"))).alias("open")))
     marks = stage(marks, run_dir, "marks")
+
     strings = (texts.join(marks.where(F.size("open") > 0).select("id", "open"), "id")
-               .mapInArrow(_undecided(length), "id long, gram long, string long"))
-    strings = (strings.withColumn("earlier", F.min("id").over(Window.partitionBy("gram", "string")) < F.col("id"))
+               .mapInArrow(_undecided(length), "id long, gram long, string long").withColumn("share", share))
+    within = Window.partitionBy("gram", "share", "string")
+    # At most one document per share is left to compare; decided rows stay apart from each other.
+    across = Window.partitionBy("gram", "string", "decided")
+    strings = (strings.withColumn("decided", F.when(F.min("id").over(within) < F.col("id"), F.col("id")))
+               .where("decided is not null or share is not null")
+               .withColumn("earlier", F.col("decided").isNotNull() | (F.min("id").over(across) < F.col("id")))
                .where("earlier").groupBy("id").agg(F.collect_set("string").alias("strings")))
     found = (marks.where(F.size("again") > 0).select("id", "again").join(stage(strings, run_dir, "strings"), "id", "full")
              .withColumnsRenamed({"id": "_id", "again": "_again", "strings": "_strings"}))

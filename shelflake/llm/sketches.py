@@ -8,6 +8,7 @@ they share, and the sketch of a union is the union of the sketches.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,20 @@ def sketch_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
 
 
+def _number_below(cuts: list[int], key: Column) -> Column:
+    """How many of the ascending ``cuts`` are below ``key``: first by whole blocks, then within the last of them."""
+    if not cuts:
+        return F.lit(0)
+    size = isqrt(len(cuts)) + 1
+    blocks = [cuts[i:i + size] for i in range(0, len(cuts), size)]
+
+    def below(values: Column) -> Column:
+        return F.size(F.filter(values, lambda cut: cut < key))
+    full = below(F.lit([block[0] for block in blocks]).cast("array<long>"))
+    return F.when(full > 0, (full - 1) * size + below(F.element_at(
+        F.lit(blocks).cast("array<array<long>>"), F.greatest(full, F.lit(1))))).otherwise(0)
+
+
 def with_next_row(rows: DataFrame, id_column: str, columns: list[str]) -> DataFrame:
     """Add ``next``: the named columns of the row with the next smaller id; after the smallest, the largest's.
 
@@ -63,7 +78,7 @@ def with_next_row(rows: DataFrame, id_column: str, columns: list[str]) -> DataFr
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     steps = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(rows.select(key.alias("k")).agg(F.percentile_approx("k", steps, 10 * ranges)).first()[0] or []))
-    place = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < key)) if cuts else F.lit(0)
+    place = _number_below(cuts, key)
     dealt = rows.withColumns({"_key": key, "_range": place, "_guest": F.lit(False)})
     tops = {r["_range"]: r["top"] for r in dealt.groupBy("_range").agg(F.max("_key").alias("top")).collect()}
     order = sorted(tops, reverse=True)

@@ -4,7 +4,8 @@ import hashlib
 import os
 import random
 
-from shelflake.llm import queries
+from shelflake.llm import queries, repeated_passages
+from shelflake.llm.staging import new_run_dir
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -49,5 +50,22 @@ def test_passages_of_about_the_least_length(spark, tables):
     check(spark, tables(documents=(list(zip(order, texts)), "doc_id long, text string")))
 
 
+def test_very_common_passages(spark, tables, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "COMMON_SAMPLE", 1.0)
+    r = random.Random(4)
+    phrase = "Words that nearly every one of these texts has in common, again and again. "
+    texts = ["".join(r.choice("uvwxyz") for _ in range(r.randint(0, 90))) + phrase * r.choice((0, 1, 1, 1, 3))
+             + "".join(r.choice("uvwxyz") for _ in range(r.randint(0, 90))) for _ in range(200)]
+    path = tables(documents=(list(enumerate(texts)), "doc_id long, text string"))
+    docs = spark.read.parquet(f"{path}/documents.parquet").selectExpr("doc_id as id", "cast(text as binary) as text")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert repeated_passages._common_grams(docs, 50, new_run_dir(spark, "test"))[0]
+        check(spark, path)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_real_documents(spark):
     check(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
