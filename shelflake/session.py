@@ -21,17 +21,15 @@ JOB_SETTINGS = {
 
 
 # Sizing for a large cluster reading tens of terabytes. Input splits and
-# post-shuffle partitions aim at about 256 MB each. Shuffles start with many
-# partitions so that a full-size shuffle (e.g. every sales line joined to the
-# catalog) is not squeezed into too few tasks; adaptive execution then merges
-# the small partitions of the many shuffles that run after partial
-# aggregation, and splits a skewed partition above 512 MB. The catalog
+# post-shuffle partitions aim at about 256 MB each. A shuffle starts with as many
+# partitions as the job's largest one needs (``shuffle_gb``): the driver keeps a
+# size per input task and partition, so far more than that costs it memory.
+# Adaptive execution merges the small partitions of smaller shuffles
+# and splits a skewed partition above 512 MB. The catalog
 # (a dimension table) is broadcast while its estimated size is under 64 MB.
 # Parquet files are zstd-compressed, smaller than the default at similar speed.
 CLUSTER_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.shuffle.partitions": "20000",
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "100000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
@@ -41,11 +39,18 @@ CLUSTER_SETTINGS = {
 }
 
 
+def shuffle_partitions(shuffle_gb: int) -> str:
+    """Partitions of about 256 MB for a shuffle of ``shuffle_gb``, 200 at least."""
+    return str(max(200, 4 * shuffle_gb))
+
+
 def build_session(master: str | None = None, app_name: str = "shelflake",
-                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+                  extra: dict[str, str] | None = None, cluster: bool = False,
+                  shuffle_gb: int = 1000) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    ``cluster=True`` adds ``CLUSTER_SETTINGS``; ``extra`` overrides anything.
+    ``cluster=True`` adds ``CLUSTER_SETTINGS`` and sizes shuffles for a job whose
+    largest one moves about ``shuffle_gb``; ``extra`` overrides anything.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -53,6 +58,7 @@ def build_session(master: str | None = None, app_name: str = "shelflake",
     settings = {**JOB_SETTINGS, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
     if cluster:
         settings.update(CLUSTER_SETTINGS)
+        settings["spark.sql.shuffle.partitions"] = shuffle_partitions(shuffle_gb)
     for key, value in {**settings, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -1,6 +1,8 @@
 """Session settings and the shared working folder."""
 
-from shelflake.session import JOB_SETTINGS, new_run_dir, prepare_session, shared_dir, table_path
+from shelflake.session import (
+    CLUSTER_SETTINGS, JOB_SETTINGS, new_run_dir, prepare_session, shared_dir, shuffle_partitions, table_path,
+)
 
 
 def test_run_folders_live_under_the_checkpoint_folder(spark):
@@ -23,9 +25,7 @@ def test_table_path():
 
 
 def test_cluster_profile_sizes_partitions_and_broadcasts(spark):
-    from shelflake.session import CLUSTER_SETTINGS
     assert CLUSTER_SETTINGS["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "256m"
-    assert int(CLUSTER_SETTINGS["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) >= \
-        int(CLUSTER_SETTINGS["spark.sql.shuffle.partitions"])
+    assert [shuffle_partitions(gb) for gb in (0, 1000, 20_000)] == ["200", "4000", "80000"]
     for key in CLUSTER_SETTINGS:
         spark.conf.get(key)  # every key is a setting Spark knows
