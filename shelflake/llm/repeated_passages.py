@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from shelflake.llm.staging import new_run_dir, stage
 
 GRAM = 24
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 17  # keeps the arrays of one step in the processor's cache
 COMMON_SAMPLE = 0.02  # of the texts, to find common q-grams; decides how rows are spread, not what is found
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
