@@ -38,19 +38,23 @@ class ByteEncoder:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        self.words = Memo(self._encode)
+        self.words = Memo(self._word)
 
     def _encode(self, text: str) -> bytes:
         if self.special.search(text):
             return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
+    def _word(self, word: str) -> bytes | None:
+        """The ids of a word with the space before it, or None where that space is part of a longer run of white space."""
+        bare = word.removeprefix(" ")
+        return self._encode(word) if bare == bare.strip() and (bare or not word) else None
+
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if "  " in text:  # a run of spaces is split by what follows it
-            return self._encode(text)
         first, *rest = text.split(" ")
-        return b"".join([self.words[first], *map(self.words.__getitem__, [" " + word for word in rest])])
+        ids = [self.words[first], *map(self.words.__getitem__, [" " + word for word in rest])]
+        return self._encode(text) if None in ids else b"".join(ids)
 
 
 @lru_cache(maxsize=2)

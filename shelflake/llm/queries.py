@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.llm import (
-    packing, piece_tokens, quality, repeated_passages, secret_scan, simhash, sketches, token_counts, topk_search,
+    manifest, packing, piece_tokens, quality, repeated_passages, secret_scan, simhash, sketches, token_counts,
+    token_files, topk_search, vector_codes,
 )
-from shelflake.llm.staging import read_columns
+from shelflake.llm.staging import new_run_dir, read_columns, stage
 from shelflake.llm.url_rules import Rule, judge_urls
 
 SEQUENCE_TOKENS = 1024
@@ -124,3 +125,45 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = quality.train(docs, read_columns(spark, tables_dir, "labels", "doc_id", "quality").where(~held_out()))
     return (quality.with_quality(docs, weights).withColumn("held_out", held_out())
             .select("doc_id", "held_out", "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents written as token files and read back: where each one starts, its length and a checksum."""
+    docs = token_files.with_token_ids(read_columns(spark, tables_dir, "documents", "doc_id", "text"),
+                                      _tokenizer("byte_bpe_50k.json", tokenizer_dir), SEQUENCE_END)
+    path = f"{new_run_dir(spark, 'document-tokens')}/files"
+    token_files.write_token_files(docs, path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof against the root of a manifest, and whether a copy that lost its line feeds still passes.
+
+    Half of the copies, picked by a checksum of the id, have their line feeds deleted; the others are checked as they are.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaf = manifest.record_digest(*map(F.col, columns))
+    changed = manifest.record_digest(*map(F.col, columns[:-1]), F.replace("text", F.lit("\n"), F.lit("")))
+    damaged = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.coalesce(F.contains("text", F.lit("\n")), F.lit(False))
+    leaves = (read_columns(spark, tables_dir, "documents", *columns)
+              .select("doc_id", "source", leaf.alias("leaf"), F.when(damaged, changed).alias("changed")))
+    proofs = manifest.with_proofs(leaves, "source", "doc_id", "leaf")
+    beside = F.array_join(F.transform("siblings", lambda s: F.concat(s["left"], s["right"])), "")
+    return proofs.select("doc_id", "leaf", "subroot", "root", manifest.digest(beside).alias("proof_sha256"),
+                         manifest.folded_root(F.coalesce("changed", "leaf"), F.col("siblings")).alias("folded_root")
+                         ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_code_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as a code of 16 bytes, what the code gets wrong, and the errors summed up per label."""
+    vector = F.col("embedding")
+    vectors = (read_columns(spark, tables_dir, "embeddings", "vec_id", "embedding", "label").where(topk_search.is_finite(vector))
+               .select("vec_id", "label", topk_search.floored(vector, 256).alias("vector")))
+    books = vector_codes.learn_codebooks(vectors)
+    coded = stage(vector_codes.with_codes(vectors, books).select("vec_id", "label", "coded.*"),
+                  new_run_dir(spark, "vector-codes"), "coded")
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))

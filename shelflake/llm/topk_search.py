@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflake.llm.staging import new_run_dir
@@ -24,6 +24,16 @@ BINS = 4096
 ROWS_PER_PRODUCT = 1024
 
 
+def is_finite(vector: Column) -> Column:
+    """True for a vector that is not null and holds no null, NaN or infinite component."""
+    return vector.isNotNull() & ~F.exists(vector, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+
+
+def floored(vector: Column, scale: int) -> Column:
+    """Each component as ``floor(scale * x)``."""
+    return F.transform(vector, lambda v: F.floor(F.lit(scale) * v.cast("double")))
+
+
 def quantized(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
     """``(vec_id, vector)`` with each component as ``floor(scale * x)``.
 
@@ -31,10 +41,8 @@ def quantized(vectors: DataFrame, id_column: str, vector_column: str, scale: int
     component, are left out.
     """
     x = F.col(vector_column)
-    usable = F.col(id_column).isNotNull() & x.isNotNull() & ~F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    return vectors.where(usable).select(
-        F.col(id_column).cast("long").alias("vec_id"),
-        F.transform(x, lambda v: F.floor(F.lit(scale) * v.cast("double"))).alias("vector"))
+    return vectors.where(F.col(id_column).isNotNull() & is_finite(x)).select(
+        F.col(id_column).cast("long").alias("vec_id"), floored(x, scale).alias("vector"))
 
 
 def _matrices(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
