@@ -129,10 +129,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents written as token files and read back: where each one starts, its length and a checksum."""
-    docs = token_files.with_token_ids(read_columns(spark, tables_dir, "documents", "doc_id", "text"),
-                                      _tokenizer("byte_bpe_50k.json", tokenizer_dir), SEQUENCE_END)
     path = f"{new_run_dir(spark, 'document-tokens')}/files"
-    token_files.write_token_files(docs, path)
+    token_files.write_token_files(read_columns(spark, tables_dir, "documents", "doc_id", "text"), path,
+                                  _tokenizer("byte_bpe_50k.json", tokenizer_dir), SEQUENCE_END)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.llm.packing import byte_encoder
-from shelflake.llm.staging import new_run_dir, stage
 
-FILE_TOKENS = 1 << 24  # ids in a file, unless one document has more
+FILE_TOKENS = 1 << 23  # ids in a file, unless one document has more
 FILE_DOCUMENTS = 1 << 16
 MAX_RANGES = 10_000
+RANGE_DOCUMENTS = 1 << 17
+RANGE_END = 17  # bytes of the file that closes a range
 EVERY = 64  # of so many entries one has its place noted
 WORD = np.dtype("<u8")
 
@@ -89,7 +90,8 @@ class AscendingList:
 class Header(NamedTuple):
     """What a file begins with, each a 64-bit integer."""
 
-    start: int  # ids of all documents in the files before this one
+    place: int  # which range of document ids it belongs to
+    start: int  # ids of all documents in earlier files of that range
     documents: int  # those without a document id come first
     id_bytes: int
 
@@ -99,19 +101,18 @@ class TokenFile:
 
     def __init__(self, data: memoryview | bytes):
         data = memoryview(data)
-        *header, keys, ends = (int(x) for x in np.frombuffer(data, WORD, 5))
-        self.header, at = Header(*header), 40
+        *header, keys, ends = (int(x) for x in np.frombuffer(data, WORD, 6))
+        self.header, at = Header(*header), 48
         self.keys, self.ends = AscendingList(data[at:at + keys]), AscendingList(data[at + keys:at + keys + ends])
         count = self.ends[self.header.documents - 1] if self.header.documents else 0
         self.ids = np.frombuffer(data, f"<u{self.header.id_bytes}", count, at + keys + ends)
 
     @staticmethod
-    def pack(start: int, keys: list[int | None], documents: list[np.ndarray]) -> bytes:
+    def pack(place: int, start: int, keys: list[int | None], documents: list[np.ndarray]) -> bytes:
         """The file's bytes, without the closing line feed; ``keys`` ascend, nulls first."""
         ids, ends = np.concatenate(documents), np.cumsum([len(d) for d in documents])
-        ids = ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4")
         lists = [AscendingList.pack(np.array([k for k in keys if k is not None], np.int64)), AscendingList.pack(ends)]
-        header = np.array([*Header(start, len(keys), ids.itemsize), *map(len, lists)], WORD)
+        header = np.array([*Header(place, start, len(keys), ids.itemsize), *map(len, lists)], WORD)
         return b"".join([header.tobytes(), *lists, ids.tobytes()])
 
     def __len__(self) -> int:
@@ -127,80 +128,80 @@ class TokenFile:
         return [None] * (len(self) - len(self.keys)) + self.keys.all().tolist()
 
 
-def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, text_column: str = "text") -> DataFrame:
-    """Add ``ids``: the text's token ids and ``end_id``, as little-endian unsigned 32-bit integers; null counts as empty."""
-    end = np.array([end_id], "<u4").tobytes()
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = byte_encoder(tokenizer_path)
-        return pa.array([encoder.encode(t.as_py() or "") + end for t in texts], pa.binary())
-    return docs.withColumn("ids", encode(text_column))
-
-
-def _files(starts: dict[int, int], file_tokens: int):
-    """Cut the sorted documents of each range into files; ``starts`` has the ids before each range."""
+def _files(tokenizer_path: str, end_id: int, file_tokens: int):
+    """Encode the sorted texts of each range, and cut them into files and a closing record of the range's size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = byte_encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
         place, at, size, keys, ids = None, 0, 0, [], []
 
-        def cut() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"file": pa.array([TokenFile.pack(at, keys, ids)], pa.binary())})
+        def record(data: bytes) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"file": pa.array([data], pa.binary())})
         for batch in batches:
-            for now, key, data in zip(*(batch.column(c) for c in ("place", "id", "ids"))):
-                now, tokens = now.as_py(), np.frombuffer(data.as_buffer(), "<u4")
-                if keys and (now != place or size + len(tokens) > file_tokens or len(keys) == FILE_DOCUMENTS):
-                    yield cut()
+            for now, key, text in zip(*(batch.column(c) for c in ("place", "id", "text"))):
+                tokens = np.frombuffer(encoder.encode(text.as_py()) + end, "<u4")
+                tokens = tokens.astype("<u2") if tokens.max() < 1 << 16 else tokens
+                changed = keys and now.as_py() != place
+                if changed or size + len(tokens) > file_tokens and keys or len(keys) == FILE_DOCUMENTS:
+                    yield record(TokenFile.pack(place, at, keys, ids))
                     at, size, keys, ids = at + size, 0, [], []
-                if now != place:
-                    place, at = now, starts[now]
+                if changed:
+                    yield record(np.array([place, at], WORD).tobytes())
+                    at = 0
+                place = now.as_py()
                 keys.append(key.as_py())
-                ids.append(tokens.copy())
+                ids.append(tokens)
                 size += len(tokens)
         if keys:
-            yield cut()
+            yield record(TokenFile.pack(place, at, keys, ids))
+            yield record(np.array([place, at + size], WORD).tobytes())
     return run
 
 
-def write_token_files(tokens: DataFrame, path: str, id_column: str = "doc_id", file_tokens: int = FILE_TOKENS) -> None:
-    """Write the ``ids`` of all rows under ``path``, ascending by id over all files; rows without an id come first.
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_column: str = "doc_id",
+                      text_column: str = "text", file_tokens: int = FILE_TOKENS) -> None:
+    """Write every text's token ids and ``end_id`` under ``path``, ascending by document id over all files.
 
-    Rows that share an id are ordered by their token ids. No rows give no files.
-    The order is cut into ranges at quantiles of the id. A range's files
-    start where the ranges before it end, so only a count per range passes through the driver.
+    A null text counts as empty. Rows without an id come first, and rows that share an id are
+    ordered by their text. No rows give no files.
+    The order is cut into ranges at quantiles of the id; texts move once, to the task of
+    their range, which sorts and encodes them. A last, short file of each
+    range has the range's number and its count of ids, which says where the next range starts.
     """
-    run_dir = new_run_dir(tokens.sparkSession, "token-files")
-    rows = stage(tokens.select(F.col(id_column).cast("long").alias("id"), "ids")
-                 .withColumn("n", (F.octet_length("ids") / 4).cast("long")), run_dir, "tokens")
-    total = rows.agg(F.sum("n")).first()[0] or 0
-    ranges = min(MAX_RANGES, max(tokens.sparkSession.sparkContext.defaultParallelism, total // file_tokens + 1))
-    steps = [i / ranges for i in range(1, ranges)] or [0.5]
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    spark = docs.sparkSession
+    ranges = min(MAX_RANGES, max(2 * spark.sparkContext.defaultParallelism, rows.count() // RANGE_DOCUMENTS))
+    steps = [i / ranges for i in range(1, ranges)]
     cuts = np.unique(np.array(rows.agg(F.percentile_approx("id", steps, 10 * ranges)).first()[0] or [], np.int64))
 
     @F.arrow_udf("int")
     def place(ids: pa.Array) -> pa.Array:
         found = np.searchsorted(cuts, ids.fill_null(0).to_numpy(zero_copy_only=False))
         return pa.array(np.where(ids.is_null().to_numpy(zero_copy_only=False), 0, found), pa.int32())
-    placed = rows.withColumn("place", place("id"))
-    sizes = {r["place"]: r["n"] for r in placed.groupBy("place").agg(F.sum("n").alias("n")).collect()}
-    order = sorted(sizes)
-    starts = dict(zip(order, np.cumsum([0, *(sizes[p] for p in order)]).tolist()))
-    files = (placed.select("place", "id", "ids").repartitionById(len(cuts) + 1, F.col("place"))
-             .sortWithinPartitions("place", "id", "ids").mapInArrow(_files(starts, file_tokens), "file binary"))
+    files = (rows.withColumn("place", place("id")).repartitionById(len(cuts) + 1, F.col("place"))
+             .sortWithinPartitions("place", "id", "text").mapInArrow(_files(tokenizer_path, end_id, file_tokens), "file binary"))
     # The text writer stores a row's bytes as they are and a line feed after them, on any file system.
     (files.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1)
      .option("compression", "none").text(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of the files under ``path``: ``doc_id``, ``start`` (ids before it in all files) and ``ids``."""
+    """Every document of the files under ``path``: ``doc_id``, ``start`` (ids before it in all files) and ``ids``.
+
+    ``ids`` holds little-endian unsigned 32-bit integers.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    is_file = F.col("length") > RANGE_END
+    ends = sorted(tuple(np.frombuffer(r["content"], WORD, 2).tolist()) for r in files.where(~is_file).select("content").collect())
+    starts = dict(zip([place for place, _ in ends], np.cumsum([0, *(size for _, size in ends)]).tolist()))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
                 file = TokenFile(content.as_buffer())
-                starts = np.append(0, file.ends.all())
+                within = np.append(0, file.ends.all())
                 ids = pa.Array.from_buffers(pa.binary(), len(file), [
-                    None, pa.py_buffer((starts * 4).astype(np.int32)), pa.py_buffer(file.ids.astype("<u4"))])
-                yield pa.RecordBatch.from_pydict({"doc_id": pa.array(file.document_ids(), pa.int64()),
-                                                  "start": starts[:-1] + file.header.start, "ids": ids})
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("content").mapInArrow(read, "doc_id long, start long, ids binary")
+                    None, pa.py_buffer((within * 4).astype(np.int32)), pa.py_buffer(file.ids.astype("<u4"))])
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array(file.document_ids(), pa.int64()),
+                    "start": within[:-1] + file.header.start + starts[file.header.place], "ids": ids})
+    return files.where(is_file).select("content").mapInArrow(read, "doc_id long, start long, ids binary")
