@@ -37,5 +37,6 @@ def odd_documents(tables):
 
 @pytest.fixture()
 def no_documents(tables):
-    return tables(documents=([], "doc_id long, text string"), labels=([], "doc_id long, quality int"),
-                  embeddings=([], "vec_id long, embedding array<float>"), pages=([], "page_id long, url string"))
+    return tables(documents=([], "doc_id long, text string, lang string, source string, n_chars long"),
+                  labels=([], "doc_id long, quality int"),
+                  embeddings=([], "vec_id long, embedding array<float>, label int"), pages=([], "page_id long, url string"))

@@ -114,7 +114,9 @@ def test_packing_real_lengths(spark, tokenizer_dir):
 def test_byte_ids_equal_the_library(tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     library, encoder = Tokenizer.from_file(path), packing.ByteEncoder(path)
-    for text in [t or "" for t in ODD_TEXTS] + random_texts(2000, 8):
+    r = random.Random(6)
+    spaces = ["".join(r.choice("     ab.\u00a0\u00a0\t\n\u3000\x1c\u200b9é") for _ in range(r.randint(0, 12))) for _ in range(5000)]
+    for text in [t or "" for t in ODD_TEXTS] + random_texts(2000, 8) + spaces:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
