@@ -19,7 +19,8 @@ from shelflake.streaming import ingest as streams
 
 # Store events made up for the test; some are corrupted on purpose.
 GOOD = '{"store_id":"a","timestamp":"2026-03-10T09:00:00","total_amount":1.5,"items":[{"isbn":"x","quantity":2}]}'
-BROKEN = [GOOD + " trailing", GOOD + GOOD, GOOD + "}", GOOD + "," + GOOD, GOOD + "], [", f"[{GOOD}]", GOOD[:-9], "42", "null", " "]
+BROKEN = [GOOD + " trailing", GOOD + GOOD, GOOD + "}", GOOD + "," + GOOD, GOOD + "], [", f"[{GOOD}]", GOOD[:-9], "42", "null", " ",
+          GOOD + ',"b":1', '1,"payload":' + GOOD, GOOD + ',"payload":' + GOOD, GOOD + ',{"_mark":1}', GOOD + ',{"_mark":1}]']
 
 
 def messages(spark, values):
@@ -37,12 +38,15 @@ def test_only_one_whole_json_object_is_an_event(spark):
 
 def test_fields_and_items_of_the_wrong_type_are_null(spark):
     raw = messages(spark, ['{"store_id":42,"store_name":{"a":1},"customer_id":[1],"event_type":"purchase","total_amount":"1"}',
-                           '{"store_id":"b","items":[{"isbn":"x","quantity":1},7,{"isbn":5,"quantity":"2","title":"t"}]}'])
-    first, second = bronze_events(raw).orderBy("kafka_offset").collect()
+                           '{"store_id":"b","items":[{"isbn":"x","quantity":1},7,{"isbn":5,"quantity":"2","title":"t"}]}',
+                           r'{"store\u005fid":9,"customer\u005fid":"c","store_name":"a \"b\": 1","items":[{"title":{},"genre":"g"}]}'])
+    first, second, escaped = bronze_events(raw).orderBy("kafka_offset").collect()
     assert (first["store_id"], first["store_name"], first["customer_id"], first["event_type"], first["total_amount"]) == (
         None, None, None, "purchase", None)
     assert second["store_id"] == "b"
     assert [i and (i["isbn"], i["title"], i["quantity"]) for i in second["items"]] == [("x", None, 1), None, (None, "t", None)]
+    assert (escaped["store_id"], escaped["customer_id"], escaped["store_name"]) == (None, "c", 'a "b": 1')
+    assert [(i["title"], i["genre"]) for i in escaped["items"]] == [(None, "g")]
 
 
 def test_very_large_wrong_totals_are_listed(spark):
