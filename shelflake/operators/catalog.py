@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelflake.functions.catalog import (
     base_popularity, map_genre, real_world_popularity, resolve_price,
 )
-from shelflake.functions.text import clean_text, normalize_title
+from shelflake.functions.text import clean_text, normalize_title, strip_edges
+from shelflake.operators.sales import money_sum, units_sum
 from shelflake.schemas import BOOKS_COLUMNS
 
 ENTRY_COLUMNS = ["list_name", "list_pos", "entry_pos", "primary_isbn13", "title", "author",
@@ -91,3 +92,54 @@ def upsert_catalog(books: DataFrame, entries: DataFrame) -> DataFrame:
         else:
             cols.append(F.when(existing, F.col(f"o.{c}")).otherwise(F.col(f"n.{c}")).alias(c))
     return current.join(winners, F.col("o.isbn") == F.col("n.isbn"), "full_outer").select(*cols)
+
+
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
+
+
+def catalog_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """What turns one catalog snapshot into another, one record per ISBN that differs.
+
+    ``changed_columns`` names the columns an update changes; the other columns hold
+    the newer values, all null for a delete. Nulls equal each other.
+    """
+    old, new = older.alias("o"), newer.alias("n")
+    values = BOOKS_COLUMNS[1:]
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")), F.lit(c)) for c in values)))
+    inserted, deleted = F.col("o.isbn").isNull(), F.col("n.isbn").isNull()
+    changed = F.when(inserted | deleted, F.array().cast("array<string>")).otherwise(differing)
+    change = F.when(inserted, F.lit(INSERT)).when(deleted, F.lit(DELETE)).otherwise(F.lit(UPDATE))
+    return (old.join(new, F.col("o.isbn") == F.col("n.isbn"), "full_outer")
+            .select(F.coalesce("o.isbn", "n.isbn").alias("isbn"), change.alias("change"), changed.alias("changed_columns"),
+                    *(F.col(f"n.{c}").alias(c) for c in values))
+            .where((F.col("change") != UPDATE) | (F.size("changed_columns") > 0)))
+
+
+def apply_catalog_changes(books: DataFrame, changes: DataFrame) -> DataFrame:
+    """A copy of the older snapshot brought up to date; applying the changes again changes nothing."""
+    kept = books.join(changes, "isbn", "left_anti")
+    return kept.select(*BOOKS_COLUMNS).unionByName(changes.where(F.col("change") != DELETE).select(*BOOKS_COLUMNS))
+
+
+def missing_books(sales: DataFrame, books: DataFrame) -> DataFrame:
+    """A draft catalog entry for every ISBN that was sold but is not in ``books``.
+
+    Title and genre are the most frequent ones, ties going to the first in order; the price is the newest.
+    Lines are added up per ISBN, title and genre before anything else, so best-sellers cost a few rows.
+    """
+    line = F.when(F.col("unit_price").isNotNull(), F.struct("event_ts", "unit_price"))
+    spellings = (sales.where((F.col("isbn") != "")).join(books.select("isbn"), "isbn", "left_anti")
+                 .groupBy("isbn", strip_edges(F.col("title")).alias("title"), "genre")
+                 .agg(F.count(F.lit(1)).alias("lines"), units_sum("quantity").alias("units"),
+                      money_sum("line_total").alias("total_sales"), F.max(line).alias("latest"),
+                      F.min("business_date").alias("first_sold")))
+
+    def usual(column: str) -> DataFrame:
+        counts = spellings.where(F.col(column) != "").groupBy("isbn", column).agg(F.sum("lines").alias("lines"))
+        return counts.groupBy("isbn").agg(F.min(F.struct(-F.col("lines"), column))[column].alias(column))
+
+    totals = spellings.groupBy("isbn").agg(
+        F.max("latest")["unit_price"].alias("price"), F.sum("units").alias("units"),
+        F.sum("total_sales").alias("total_sales"), F.min("first_sold").alias("first_sold"))
+    return (totals.join(usual("title"), "isbn", "left").join(usual("genre"), "isbn", "left")
+            .select("isbn", "title", "genre", "price", "units", "total_sales", "first_sold"))

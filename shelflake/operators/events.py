@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from shelflake.functions.events import (
     ISO_LOCAL_PATTERN, is_json_object, parse_event_time, parse_payload, payload_fields, utc_date,
 )
-from shelflake.schemas import EVENT_PAYLOAD, STORE_EVENTS
+from shelflake.schemas import EVENT_PAYLOAD, STORE_EVENTS, UNIQUE_EVENTS
 
 PURCHASE = "purchase"
 RETURN = "return"
@@ -63,6 +63,24 @@ def bronze_events(raw: DataFrame, ingest_ts: Column | None = None) -> DataFrame:
     return enrich_events(parse_events(raw), ingest_ts).select(*BRONZE_COLUMNS)
 
 
+def payload_digest() -> Column:
+    """A digest that two events share exactly when all their payload columns are equal, nulls included."""
+    # Adding 0.0 turns a negative zero into the zero it is equal to.
+    items = F.transform("items", lambda item: F.when(item.isNotNull(), item.withField("price", item["price"] + F.lit(0.0))))
+    columns = {"items": items, "total_amount": F.col("total_amount") + F.lit(0.0)}
+    return F.unhex(F.sha2(F.to_json(F.struct(*(columns.get(c, F.col(c)).alias(c) for c in EVENT_PAYLOAD.fieldNames()))), 256))
+
+
+def unique_events(bronze: DataFrame) -> DataFrame:
+    """Each event once: rows with equal payloads are one event; rows without any payload are none.
+
+    On a stream the digests of all events seen so far are its state, without an age limit.
+    """
+    empty = F.coalesce(*(F.col(c).cast("string") if c != "items" else F.to_json(c) for c in EVENT_PAYLOAD.fieldNames())).isNull()
+    return (bronze.where(~empty).select(*UNIQUE_EVENTS.fieldNames(), payload_digest().alias("digest"))
+            .dropDuplicates(["digest"]).drop("digest"))
+
+
 def filter_event_type(events: DataFrame, kind: str) -> DataFrame:
     """Keep events whose type equals ``kind`` exactly (case-sensitive)."""
     return events.where(F.col("event_type") == F.lit(kind))

@@ -54,6 +54,16 @@ def restate_revenue(bronze: DataFrame) -> DataFrame:
         F.sum("late").alias("late_rows"), F.sum(F.col("copies") - 1).alias("repeated_rows"))
 
 
+def stock_balances(events: DataFrame) -> DataFrame:
+    """The stock of every store and book over all ``events``, and when it last moved; works on streams too."""
+    units = F.coalesce("item.quantity", F.lit(0)).cast("long")
+    return (events.where(F.col("event_type").isin(PURCHASE, RETURN, ADJUSTMENT))
+            .select("event_type", "store_id", "event_ts", F.explode("items").alias("item"))
+            .where(F.col("item.isbn").isNotNull()).groupBy("store_id", F.col("item.isbn").alias("isbn"))
+            .agg(F.sum(F.when(F.col("event_type") == PURCHASE, -units).otherwise(units)).alias("balance"),
+                 F.max("event_ts").alias("last_event_ts")))
+
+
 def stock_ledger(bronze: DataFrame) -> DataFrame:
     """Units sold, returned and adjusted per store, book and date, with the running balance.
 

@@ -44,6 +44,18 @@ STORE_EVENTS = T.StructType(EVENT_PAYLOAD.fields + [
     T.StructField("business_date", T.DateType()),
 ])
 
+# Each event once: the payload with its time and date; partitioned by business_date.
+UNIQUE_EVENTS = T.StructType(EVENT_PAYLOAD.fields + STORE_EVENTS.fields[-2:])
+
+# Changes of the current stock, one partition per micro-batch.
+CURRENT_STOCK = T.StructType([
+    T.StructField("store_id", T.StringType()),
+    T.StructField("isbn", T.StringType()),
+    T.StructField("balance", T.LongType()),
+    T.StructField("last_event_ts", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 # Silver sales and returns lines; partitioned by business_date.
 SILVER_LINES = T.StructType([
     T.StructField("store_id", T.StringType()),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelflake.operators.events import BRONZE_COLUMNS, bronze_events, silver_both
 from shelflake.plans.ingest import backfill_bronze, backfill_silver, read_silver, silver_table_path
 from shelflake.plans.streams import read_chain_output
-from shelflake.schemas import EVENT_MESSAGES, SILVER_COLUMNS, STORE_EVENTS
+from shelflake.schemas import EVENT_MESSAGES, SILVER_COLUMNS, STORE_EVENTS, UNIQUE_EVENTS
 from shelflake.sources.tables import read_named, read_table
 from shelflake.streaming import ingest
 
@@ -75,6 +75,37 @@ def test_silver_streams_read_bronze_files_incrementally(spark, small_dir, scratc
     assert got.exceptAll(expected).count() == 0
 
 
+def test_repeated_events_count_once_across_restarts(spark, scratch):
+    def message(offset, value):
+        return ("t", 0, offset, None, 0, None, value.encode())
+    sale = ('{"event_type":"purchase","store_id":"a","timestamp":"2026-03-10T09:00:00","total_amount":0.0,'
+            '"items":[{"isbn":"x","price":1.0,"quantity":2}]}')
+    same = ('{"total_amount":-0.0,"new":1,"store_id":"\\u0061","event_type":"purchase","timestamp":"2026-03-10T09:00:00",'
+            '"items":[{"quantity":2,"price":1.0,"isbn":"x"}]}')
+    other = sale.replace('"store_id":"a"', '"store_name":"a"')
+    back = '{"event_type":"return","store_id":"a","items":[{"isbn":"x","quantity":1},{"isbn":"y"},{"quantity":5}]}'
+    for batch in ([sale, sale, "{bad", "{}", other], [same, back], [back, sale], []):
+        rows = [message(i, v) for i, v in enumerate(batch)]
+        spark.createDataFrame(rows, EVENT_MESSAGES).coalesce(1).write.mode("append").parquet(f"{scratch}/raw")
+        raw = ingest.read_event_stream(spark, "files", path=f"{scratch}/raw")
+        ingest.drain(ingest.run_unique_events(raw, f"{scratch}/events", f"{scratch}/c1", DRAIN))
+        ingest.drain(ingest.run_current_stock(spark, f"{scratch}/events", f"{scratch}/stock", f"{scratch}/c2", DRAIN))
+    events = read_table(spark, f"{scratch}/events", UNIQUE_EVENTS).collect()
+    assert sorted((e.event_type, e.store_id or "") for e in events) == [("purchase", ""), ("purchase", "a"), ("return", "a")]
+    stock = {(r.store_id, r.isbn): (r.balance, r.last_event_ts is None) for r in ingest.read_current_stock(spark, f"{scratch}/stock").collect()}
+    assert stock == {("a", "x"): (-1, False), ("a", "y"): (0, True), (None, "x"): (-2, False)}
+
+
+def test_bronze_batches_write_few_files_per_date(spark, small_dir, scratch):
+    messages = read_named(spark, small_dir, "event_messages")
+    messages.repartition(12).write.parquet(f"{scratch}/raw")
+    raw = ingest.read_event_stream(spark, "files", path=f"{scratch}/raw")
+    ingest.drain(ingest.run_bronze(raw, f"{scratch}/bronze", f"{scratch}/c", DRAIN, files_per_date=2))
+    for folder in os.listdir(f"{scratch}/bronze"):
+        if folder.startswith("business_date="):
+            assert len([f for f in os.listdir(f"{scratch}/bronze/{folder}") if f.endswith(".parquet")]) <= 2
+
+
 def test_silver_default_trigger_is_three_minutes():
     assert ingest.SILVER_TRIGGER == {"processingTime": "180 seconds"}
 

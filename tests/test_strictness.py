@@ -99,6 +99,15 @@ def test_closing_takes_in_sales_that_are_still_in_bronze(spark, small_dir, scrat
     assert closed.join(before.select("isbn", "old"), "isbn").where("sales_popularity <> old").count() > 0
 
 
+@pytest.mark.parametrize("options", [{"bronze_path": "b"}, {"sales_checkpoint": "c"},
+                                     {"bronze_path": "b", "sales_checkpoint": "c", "from_summary": True}])
+def test_closing_refuses_options_that_would_damage_or_miss_sales(spark, small_dir, scratch, options):
+    with pytest.raises(ValueError):
+        close_business_day(spark, f"{small_dir}/books.parquet", f"{scratch}/sales", "2026-03-10", f"{scratch}/books",
+                           f"{scratch}/history", **options)
+    assert not os.listdir(scratch)
+
+
 def test_streamed_tables_refuse_a_backfill_and_failures_surface(spark, scratch):
     messages(spark, [GOOD]).write.parquet(f"{scratch}/raw")
     raw = streams.read_event_stream(spark, "files", path=f"{scratch}/raw")
