@@ -76,7 +76,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(t) for t in batch.column("text").to_pylist()]
+            rows = [features(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_pydict({
                 "at": pa.array([a.tobytes() for a, _ in rows], pa.binary()),
                 "value": pa.array([v.tobytes() for _, v in rows], pa.binary()),
@@ -104,6 +104,6 @@ def with_quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text"
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         w = shared.value
-        rows = (features(t) for t in texts.to_pylist())
+        rows = (features(t.as_py()) for t in texts)
         return pa.array([_sigmoid(float(w[at] @ values + w[-1])) for at, values in rows], pa.float64())
     return docs.withColumn("score", score(text_column))

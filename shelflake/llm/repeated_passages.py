@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflake.llm.staging import new_run_dir, stage
+from shelflake.llm.staging import new_run_dir, spare_name, stage
 
 GRAM = 24
 BYTES_AT_ONCE = 1 << 17  # keeps the arrays of one step in the processor's cache
@@ -162,6 +162,7 @@ def _common_grams(texts: DataFrame, length: int, run_dir: str) -> tuple[list[int
 def with_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50) -> DataFrame:
     """Add ``repeated``: the byte spans ``(start, end)`` covered by strings that start in a document with a smaller id.
 
+    A column of that name is replaced.
     A string is ``length`` bytes of UTF-8 within one text; overlaps count, and
     strings are judged on the texts as given. Null and short texts have no
     spans. Rows without an id have none either and don't count as earlier; rows that share an
@@ -193,11 +194,12 @@ def with_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column:
                .where("decided is not null or share is not null")
                .withColumn("earlier", F.col("decided").isNotNull() | (F.min("id").over(across) < F.col("id")))
                .where("earlier").groupBy("id").agg(F.collect_set("string").alias("strings")))
+    key, again, whole = (spare_name(docs, c) for c in ("id", "again", "strings"))
     found = (marks.where(F.size("again") > 0).select("id", "again").join(stage(strings, run_dir, "strings"), "id", "full")
-             .withColumnsRenamed({"id": "_id", "again": "_again", "strings": "_strings"}))
+             .withColumnsRenamed({"id": key, "again": again, "strings": whole}))
     data = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    return (docs.join(found, docs[id_column] == F.col("_id"), "left")
-            .withColumn("repeated", _spans(length)(data, "_again", "_strings")).select(*docs.columns, "repeated"))
+    return (docs.join(found, docs[id_column] == F.col(key), "left")
+            .withColumn("repeated", _spans(length)(data, again, whole)).select(*(c for c in docs.columns if c != "repeated"), "repeated"))
 
 
 def kept_bytes(text_column: str = "text") -> F.Column:

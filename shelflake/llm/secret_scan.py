@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflake.llm.staging import spare_name
+
 SCOPE = 400  # code points between parts that belong together
 VALUE = r"[A-Za-z0-9+/_.=-]+"
 GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
@@ -84,18 +86,19 @@ def spans_text(spans: Column) -> Column:
 
 def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", mark: str = "[REDACTED]") -> DataFrame:
     """``docs`` with every reported span replaced by ``mark``, overlapping spans by one; other texts stay as they are."""
+    key, hashed, spans = (spare_name(docs, c) for c in ("id", "hash", "spans"))
     found = (credential_spans(docs, id_column, text_column).where(F.size("spans") > 0)
-             .select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")))
+             .select(F.col("id").alias(key), F.col("text_hash").alias(hashed), F.col("spans").alias(spans)))
     text = F.col(text_column)
     # Cut out what lies between the spans: each gap runs from the furthest end so far to the next start.
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
-    cut = F.aggregate("_spans", start, lambda done, span: F.struct(
+    cut = F.aggregate(spans, start, lambda done, span: F.struct(
         F.greatest(done["at"], span["end"]).alias("at"),
         F.when((span["start"] > done["at"]) | (F.size(done["kept"]) == 0),
                F.concat(done["kept"], F.array(F.substring(text, done["at"] + 1, span["start"] - done["at"]))))
         .otherwise(done["kept"]).alias("kept")),
         lambda done: F.array_join(F.concat(done["kept"], F.array(
             F.substring(text, done["at"] + 1, F.length(text)))), mark))
-    same = docs[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash"))
+    same = docs[id_column].eqNullSafe(F.col(key)) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col(hashed))
     joined = docs.join(found, same, "left")
-    return joined.withColumn(text_column, F.when(F.col("_spans").isNull(), text).otherwise(cut)).select(*docs.columns)
+    return joined.withColumn(text_column, F.when(F.col(spans).isNull(), text).otherwise(cut)).select(*docs.columns)

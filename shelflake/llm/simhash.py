@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.llm.components import connected_components
@@ -78,6 +78,30 @@ def near_pairs(fingerprints: DataFrame) -> DataFrame:
     return stored.join(probes, ["chain", "equal", "close"]).where((F.col("u") < F.col("v")) & near).select("u", "v")
 
 
+def _first_of_groups(docs: DataFrame, id_column: str, text_column: str, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``id`` and ``fingerprint``, and for each fingerprint the ``first`` row of its group.
+
+    The first has the smallest id, null ids last, and of those the smallest ``text_hash``.
+    Equal fingerprints are one node of the graph, so copies cost one row each, not one per pair.
+    """
+    run_dir = new_run_dir(docs.sparkSession, "simhash")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    prints = stage(with_simhash(texts, "text", shingle_words).select("id", "fingerprint", text_hash("text")), run_dir, "fingerprints")
+    row = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
+    nodes = stage(prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(row).alias("own")), run_dir, "nodes")
+    roots = connected_components(near_pairs(nodes), run_dir)
+    rooted = nodes.join(roots, nodes.fp == roots.u, "left").select("fp", "own", F.coalesce("v", "fp").alias("root"))
+    smallest = (rooted.join(roots.select(F.col("v").alias("root")).distinct(), "root")
+                .groupBy("root").agg(F.min("own").alias("least")))
+    return prints, rooted.join(smallest, "root", "left").select(
+        F.col("fp").alias("fingerprint"), F.coalesce("least", "own").alias("first"))
+
+
+def text_hash(text_column: str) -> Column:
+    """A hash of the text, the same for a null and an empty one."""
+    return F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("text_hash")
+
+
 def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    shingle_words: int = 3) -> DataFrame:
     """``(id, fingerprint, component_id)`` for every row of ``docs``.
@@ -86,26 +110,20 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``MAX_BITS`` differing bits. Texts without words, null ones included, share
     fingerprint 0 and are linked like any other; repeated rows come back
     repeated; a null id never names a group unless all its ids are null.
-
-    Equal fingerprints are one node of the graph, so copies cost one row each,
-    not one per pair.
     """
-    run_dir = new_run_dir(docs.sparkSession, "simhash")
-    prints = stage(with_simhash(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")),
-                                "text", shingle_words).select("id", "fingerprint"), run_dir, "fingerprints")
-    nodes = stage(prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("id").alias("first_id")), run_dir, "nodes")
-    roots = connected_components(near_pairs(nodes), run_dir)
-    rooted = nodes.join(roots, nodes.fp == roots.u, "left").select(
-        "fp", "first_id", F.coalesce("v", "fp").alias("root"), F.col("v").isNotNull().alias("moved"))
-    smallest = (rooted.join(roots.select(F.col("v").alias("root")).distinct(), "root")
-                .groupBy("root").agg(F.min("first_id").alias("component_id")))
-    labels = (rooted.join(smallest, "root", "left")
-              .select(F.col("fp").alias("fingerprint"), F.coalesce("component_id", "first_id").alias("component_id")))
-    return prints.join(labels, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    prints, firsts = _first_of_groups(docs, id_column, text_column, shingle_words)
+    return prints.join(firsts, "fingerprint").select(
+        F.col("id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id"))
+
 
+def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3) -> DataFrame:
+    """One row of each near-duplicate group, the one with the smallest id; of equal rows one stays.
 
-def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their near-duplicate group."""
-    groups = simhash_groups(docs, id_column, text_column)
-    kept = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("kept_id"))
-    return docs.join(kept.distinct(), docs[id_column].eqNullSafe(F.col("kept_id")), "left_semi")
+    Columns may have any names.
+    """
+    _, firsts = _first_of_groups(docs, id_column, text_column, shingle_words)
+    kept = firsts.select("first.id", "first.text_hash").distinct()
+    # The row with the text travels once: the join and the choice among equal rows share one partitioning.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_column).alias("doc"), text_hash(text_column))
+    return (rows.join(kept, rows.doc.eqNullSafe(kept.id) & (rows.text_hash == kept.text_hash), "left_semi")
+            .dropDuplicates(["doc", "text_hash"]).select("row.*"))

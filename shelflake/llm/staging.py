@@ -28,4 +28,12 @@ def read_columns(spark: SparkSession, tables_dir: str, name: str, *columns: str)
     return spark.read.parquet(table_path(tables_dir, name)).select(*columns)
 
 
-__all__ = ["new_run_dir", "read_columns", "stage"]
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it, for a column that is dropped again."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+__all__ = ["new_run_dir", "read_columns", "spare_name", "stage"]

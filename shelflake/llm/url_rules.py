@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.llm.staging import spare_name
+
 RULES_PER_SWEEP = 100_000
 
 
@@ -86,14 +88,15 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], url_column: str = "url",
     nothing extra: each Arrow batch is sorted and swept on its own. Rules are sent to
     the tasks in groups of at most ``RULES_PER_SWEEP``, each a further sweep in the same pass.
     """
+    match = spare_name(pages, "match")
     judged = with_host_and_path(pages, url_column).withColumn(
-        "match", F.lit(None).cast("struct<verdict:string,host:string,path:string>"))
+        match, F.lit(None).cast("struct<verdict:string,host:string,path:string>"))
     rules = iter(rules)
     while group := list(islice(rules, RULES_PER_SWEEP)):
-        judged = judged.withColumn("match", _matcher(_sorted_rules(group))("host", "path", "match"))
+        judged = judged.withColumn(match, _matcher(_sorted_rules(group))("host", "path", match))
     return judged.withColumns({
-        "rule": F.concat("match.host", "match.path"),
-        "verdict": F.coalesce("match.verdict", F.lit(default))}).drop("match")
+        "rule": F.concat(f"{match}.host", f"{match}.path"),
+        "verdict": F.coalesce(f"{match}.verdict", F.lit(default))}).drop(match)
 
 
 def _matcher(rules: list[tuple[str, list[Rule]]]):

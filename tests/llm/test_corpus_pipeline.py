@@ -2,7 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
+from shelflake.llm.url_rules import Rule, judge_urls
 
 
 def test_stages_keep_columns_and_take_effect(spark):
@@ -27,3 +30,23 @@ def test_pipeline_runs_on_whole_tables(spark):
     labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{path}/labels.parquet").collect()}
     good = [d for d, q in labels.items() if q == 1]
     assert sum(d in ids for d in good) > 0.7 * len(good)
+
+
+def test_stages_survive_repeated_rows_and_clashing_names(spark, tables):
+    text = "one two three four five six seven eight nine ten"
+    names = ("kept_id", "repeated", "_id", "id", "_spans", "spans", "hash", "score", "_text", "match", "row", "others", "text_hash", "first", "doc")
+    rows = [(i, t, *(f"{n} {i}" for n in names)) for i, t in
+            ((1, text), (1, text), (2, text), (2, "password = hunter22 is here"), (3, None), (3, None), (None, "other words"), (4, ""))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    path = tables(labels=([(1, 1), (2, 0)], "doc_id long, quality int"))
+    kept = pipeline.drop_near_duplicates(spark, docs, path)
+    assert sorted(((r["doc_id"] or 0), r["text"]) for r in kept.collect()) == [
+        (0, "other words"), (1, text), (2, "password = hunter22 is here"), (3, None)]
+    for name, stage in pipeline.STAGES[:-1]:
+        assert stage(spark, docs.where("false"), path).count() == 0
+        out = stage(spark, docs, path)
+        assert out.schema.simpleString() == docs.schema.simpleString()
+        assert all(r[n] == f"{n} {r['doc_id']}" for r in out.collect() for n in names), name
+    assert pipeline.pack_sequences(spark, docs, path).count() == len(rows)
+    assert pipeline.pack_sequences(spark, docs.where("false"), path).count() == 0
+    assert "match" in judge_urls(docs.withColumn("url", F.lit("http://a.net/")), [Rule("block", "net")]).columns
