@@ -15,18 +15,14 @@ GENRE_RULES = [
 ]
 DEFAULT_GENRE = "Fiction"
 
-# Fallback price band per genre, in dollars (low, high), and the band of any
-# other genre. A list entry without a usable price gets a price in its band.
+# Fallback price band per genre, in dollars (low, high). A list entry without a
+# usable price gets a price in its genre's band.
 PRICE_BANDS = {
     "Fiction": (24.99, 32.99),
     "Non-Fiction": (24.99, 34.99),
     "Children": (6.99, 12.99),
     "Sci-Fi": (14.99, 22.99),
-    "Fantasy": (18.99, 29.99),
-    "Photography": (29.99, 49.99),
-    "Travel": (24.99, 39.99),
 }
-DEFAULT_PRICE_BAND = (14.99, 29.99)
 
 # Popularity constants of a fresh list entry.
 BASE_POPULARITY_START = 40.0
@@ -67,9 +63,6 @@ def fallback_price(genre: Column, isbn: Column) -> Column:
         lo, span = F.lit(_cents(low)), F.lit(_cents(high) - _cents(low) + 1)
         low_expr = F.when(cond, lo) if low_expr is None else low_expr.when(cond, lo)
         span_expr = F.when(cond, span) if span_expr is None else span_expr.when(cond, span)
-    d_low, d_high = DEFAULT_PRICE_BAND
-    low_expr = low_expr.otherwise(F.lit(_cents(d_low)))
-    span_expr = span_expr.otherwise(F.lit(_cents(d_high) - _cents(d_low) + 1))
     return (low_expr + F.pmod(h, span_expr)) / F.lit(100.0)
 
 
@@ -77,9 +70,9 @@ PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def resolve_price(price_text: Column, genre: Column, isbn: Column) -> Column:
-    """The listed price when it is a non-zero number, else the fallback price."""
+    """The listed price when it is a finite, non-zero number, else the fallback price."""
     listed = F.when(price_text.rlike(PLAIN_NUMBER), price_text.try_cast("double"))
-    usable = listed.isNotNull() & (listed != F.lit(0.0))
+    usable = listed.isNotNull() & (listed != F.lit(0.0)) & (F.abs(listed) != F.lit(float("inf")))
     return F.when(usable, listed).otherwise(fallback_price(genre, isbn))
 
 

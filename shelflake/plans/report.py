@@ -13,8 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.operators import popularity, sales
-from shelflake.operators.events import bronze_events, silver_sales
+from shelflake.operators import popularity, reissue, sales
+from shelflake.operators.events import (
+    PURCHASE, bronze_events, explode_items, filter_event_type, item_lines, silver_sales,
+)
 from shelflake.schemas import SALES_SUMMARY
 from shelflake.session import new_run_dir, prepare_session, shared_dir
 from shelflake.sources.tables import (
@@ -228,15 +230,44 @@ def daily_eod_report(spark: SparkSession, tables_dir: str, day: date = REPORT_DA
     return write_report(spark, report, out_root or new_run_dir(spark, "daily_eod_report"), day)
 
 
+def reissue_reports(spark: SparkSession, events: DataFrame, books: DataFrame, root: str, work: str) -> DataFrame:
+    """Save anew, under ``root``, exactly the sheets that late events have changed, and return what changed in each.
+
+    ``work`` is an unused folder for the sheets of all dates, which are computed together.
+    """
+    lines = item_lines(explode_items(filter_event_type(events, PURCHASE), "ingest_ts"), "ingest_ts")
+    changes, fresh = [], {}
+    for name, sheet in reissue.sheets_before_and_after(lines, books, TRAILING_DAYS, TOP_BOOKS, TOP_AUTHORS).items():
+        path = f"{work}/{sheet_folder(name)}"
+        sheet.write.parquet(path)
+        stored = spark.read.schema(sheet.schema).parquet(path)
+        fresh[name] = stored.where("NOT saved").drop("saved")
+        changes.append(reissue.changed_rows(stored).select("report_date", F.lit(name).alias("sheet"), "removed_rows", "added_rows"))
+    changed = reduce(DataFrame.unionByName, changes)
+    listed: dict[date, dict[str, DataFrame]] = {}
+    for row in changed.select("report_date", "sheet").collect():  # four rows per date at most
+        day = row["report_date"]
+        listed.setdefault(day, {})[row["sheet"]] = on_date(fresh[row["sheet"]], day, "report_date").drop("report_date")
+    for day, sheets in listed.items():
+        write_report(spark, sheets, root, day)
+    return changed
+
+
+def reissue_late_reports(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Which saved end-of-day reports late events have made wrong; those sheets are saved anew."""
+    prepare_session(spark)
+    run = new_run_dir(spark, "reissue_late_reports")
+    return reissue_reports(spark, read_named(spark, tables_dir, "store_events"), read_named(spark, tables_dir, "books"),
+                           out_root or f"{run}/reports", f"{run}/sheets")
+
+
 def top_books_from_messages(spark: SparkSession, tables_dir: str, day: date = REPORT_DATE,
                             k: int = TOP_BOOKS) -> DataFrame:
     """Metric three computed straight from the raw topic messages.
 
     Messages are parsed into Bronze rows, refined into sales lines and ranked,
-    all in one plan whose only shuffle on a large input is the aggregation
-    (a small input is first spread over the task slots for decoding); useful
-    to check the report against the landed topic when the Silver table is in
-    doubt.
+    all in one plan whose only shuffle is the aggregation; useful to check the
+    report against the landed topic when the Silver table is in doubt.
     """
     prepare_session(spark)
     messages = read_named(spark, tables_dir, "event_messages")

@@ -58,10 +58,10 @@ def test_very_large_wrong_totals_are_listed(spark):
 
 
 def test_prices_that_are_no_plain_numbers_fall_back(spark):
-    rows = spark.createDataFrame([(t,) for t in ("NaN", "Infinity", "12.5d", "1f", "12.50", " 7 ", "-1", None)], "t string")
+    rows = spark.createDataFrame([(t,) for t in ("NaN", "Infinity", "12.5d", "1f", "12.50", " 7 ", "-1", "1e999", None)], "t string")
     price = {r[0]: r[1] for r in rows.select("t", resolve_price(F.col("t"), F.lit("Fiction"), F.lit("978"))).collect()}
     assert (price["12.50"], price[" 7 "], price["-1"]) == (12.5, 7.0, -1.0)
-    assert len({price[t] for t in ("NaN", "Infinity", "12.5d", "1f", None)}) == 1
+    assert len({price[t] for t in ("NaN", "Infinity", "12.5d", "1f", "1e999", None)}) == 1
 
 
 @pytest.mark.parametrize("name", ["my lake", "100%25", "café"])
