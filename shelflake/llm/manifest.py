@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelflake.llm.staging import new_run_dir, stage
 
 ARITY = 3
-BLOCK_LEVELS = 6
+BLOCK_LEVELS = 4  # each level adds a nested loop to the code that Spark compiles for a block
 BLOCK = ARITY ** BLOCK_LEVELS
 DIGITS = [f"digit{i}" for i in range(BLOCK_LEVELS)]
 ADDED = ("subroot", "root", "siblings")

@@ -69,8 +69,8 @@ def plain_tree(nodes):
 
 
 def test_proofs_equal_a_plain_tree(spark):
-    # One group larger than two levels of blocks would hold in one, small ones, and one without a name.
-    sizes = {None: 4, "": 1, "a": 2, "é": 3, "z": 9, "big": 2 * manifest.BLOCK + 1, "日": 28}
+    # One group that takes three levels of blocks, small ones, and one without a name.
+    sizes = {None: 4, "": 1, "a": 2, "é": 3, "z": 9, "big": manifest.BLOCK ** 2 + 5, "日": 28}
     rows = [(g, i, h(f"{g}{i}"), f"own {i}") for g, n in sizes.items() for i in range(n)]
     rows += [("a", 1, h("a1"), "again"), ("a", None, h("none"), "no id")]
     random.Random(1).shuffle(rows)
