@@ -2,15 +2,22 @@
 
 A suffix array would sort every position of the corpus by the text that follows.
 What counts here is only which positions share their next ``length`` bytes, so
-positions are put into buckets and the buckets refined, as in bucket-pointer refinement:
+positions are put into buckets and the buckets refined, as in bucket-pointer refinement.
 
-1. By q-gram. Of each ``length``-byte string only the q-gram with the smallest
-   hash is sent, its anchor. Equal strings have equal anchors, and neighbouring
+A bucket is one q-gram. It is refined by the identifiers of the buckets at later
+offsets, and the refined identifiers are used again to refine further: those of
+24 bytes give those of 48, these give those of 50. An identifier follows from the
+text alone, so tasks agree on it without exchanging the buckets of all positions.
+What is exchanged and sorted:
+
+1. Q-grams. Of each ``length``-byte string only the q-gram with the smallest
+   identifier is sent, its anchor. Equal strings have equal anchors, and neighbouring
    strings mostly share one, so about one position in fourteen travels.
-2. By the text on both sides of the anchor, as far as any string through it
-   reaches. Where that agrees with an earlier document, all those strings repeat.
-3. Where an anchor's bucket still holds different surroundings, by the
-   strings themselves.
+2. Within an anchor's bucket, the refined identifier of the text on both sides, as far
+   as any string through it reaches. Where that agrees with an earlier document, all
+   those strings repeat.
+3. Where an anchor's bucket still holds different surroundings, the refined
+   identifiers of the strings themselves.
 
 Each step only looks at buckets that the one before left undecided.
 
@@ -36,7 +43,7 @@ BYTES_AT_ONCE = 1 << 17  # keeps the arrays of one step in the processor's cache
 COMMON_SAMPLE = 0.02  # of the texts, to find common q-grams; decides how rows are spread, not what is found
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
-TABLES = np.random.default_rng(20).integers(0, 2 ** 64, (2, 256), np.uint64)  # a random number per byte, for two hashes
+TABLE = np.random.default_rng(20).integers(0, 2 ** 64, 256, np.uint64)  # a random number per byte
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -48,14 +55,17 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _refined(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Identifiers of buckets split by the identifiers of those at a later offset."""
+    return _mix(bucket * MIX + later)
+
+
 class Strings:
-    """All ``length``-byte strings of some texts, with their anchors and hashes."""
+    """All ``length``-byte strings of some texts, with their anchors and bucket identifiers."""
 
     def __init__(self, texts: list[bytes], length: int):
         data = np.frombuffer(b"".join(texts), np.uint8)
         self.length, size = length, len(data)
-        self.powers, self.inverse = _powers(BASE, size + 1), _powers(pow(BASE, -1, 2 ** 64), size + 1)
-        self.sums = [np.append(np.uint64(0), np.cumsum(table[data] * self.powers[:-1], dtype=np.uint64)) for table in TABLES]
         ends = np.cumsum([len(t) for t in texts])
         self.bounds = np.append(0, ends)
         # Starts of strings that lie within one text, and the text each belongs to.
@@ -67,7 +77,8 @@ class Strings:
             self.anchor_of = self.anchor = self.start
             self.gram = self.around = np.empty(0, np.int64)
             return
-        order = _mix(self._hash(0, np.arange(size - GRAM + 1), GRAM))
+        sums = np.append(np.uint64(0), np.cumsum(TABLE[data] * _powers(BASE, size), dtype=np.uint64))
+        self.grams = order = _mix((sums[GRAM:] - sums[:-GRAM]) * _powers(pow(BASE, -1, 2 ** 64), size - GRAM + 1))
         least, reach, grams = np.arange(len(order)), 1, length - GRAM + 1
         while reach < grams:  # the leftmost smallest q-gram of ever longer stretches
             step = min(reach, grams - reach)
@@ -82,14 +93,21 @@ class Strings:
         begin = np.maximum(self.bounds[self.anchor_text], self.anchor - (length - GRAM))
         end = np.minimum(self.bounds[self.anchor_text + 1], self.anchor + length)
         shape = ((self.anchor - begin) * 2 * length + end - begin).astype(np.uint64)
-        self.around = _mix(self._hash(1, begin, end - begin) + shape * MIX).view(np.int64)
-
-    def _hash(self, which: int, start: np.ndarray, length) -> np.ndarray:
-        return (self.sums[which][start + length] - self.sums[which][start]) * self.inverse[start]
+        around = _refined(self._buckets(begin, length), self._buckets(end - length, length))
+        self.around = _refined(around, shape).view(np.int64)
+
+    def _buckets(self, start: np.ndarray, length: int) -> np.ndarray:
+        """Identifiers of the buckets that hold the ``length``-byte strings at ``start``."""
+        if length == GRAM:
+            return self.grams[start]
+        known = GRAM
+        while 2 * known < length:
+            known *= 2
+        return _refined(self._buckets(start, known), self._buckets(start + (length - known), known))
 
     def whole(self, strings: np.ndarray) -> np.ndarray:
-        """Hashes of the given strings, independent of those of their anchors."""
-        return _mix(self._hash(1, self.start[strings], self.length)).view(np.int64)
+        """Bucket identifiers of the given strings."""
+        return self._buckets(self.start[strings], self.length).view(np.int64)
 
 
 def _in_groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -164,7 +182,7 @@ def with_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     A column of that name is replaced.
     A string is ``length`` bytes of UTF-8 within one text; overlaps count, and
-    strings are judged on the texts as given. Null and short texts have no
+    strings are judged on the texts as given; ``length`` is at least ``GRAM``. Null and short texts have no
     spans. Rows without an id have none either and don't count as earlier; rows that share an
     id don't count as earlier than each other.
     """
