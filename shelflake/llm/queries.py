@@ -103,8 +103,8 @@ def document_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         sketches.sketch_text(F.col("sketch")).alias("fingerprint"),
         sketches.sketch_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        sketches.containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        sketches.containment(F.col("sketch"), F.col("next.sketch")).alias("near_next"))
+        sketches.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        sketches.likeness(F.col("sketch"), F.col("next.sketch")).alias("near_next"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,12 @@
 
 A sketch keeps every shingle hash in a fixed fraction of the hash range. Its size
 follows the text's, so two very unequal texts still share the hashes of what
-they share, and the sketch of a union is the union of the sketches.
+they share, and sketches can be merged: ``merged`` gives that of all shingles of both.
+
+With a quarter of the hashes kept, an estimate from a text of n shingles has a standard
+error of at most ``1 / sqrt(n)``: 0.1 from about 100 words on. A text of fewer than about
+20 words may have no hash below the threshold. Its sketch then is its smallest hash
+alone, which tells it from other texts but estimates nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 KEPT_FRACTION = 0.25
 LOWEST = -2 ** 63
+THRESHOLD = int(LOWEST + KEPT_FRACTION * 2 ** 64)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -24,27 +30,39 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def sketch(text: Column) -> Column:
-    """The sorted distinct shingle hashes below the threshold, and the smallest hash of all.
+    """The sorted distinct shingle hashes below the threshold or, if there are none, the smallest hash.
 
     A text of fewer words is one shingle; one without words, or null, has an empty sketch.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
-    below = F.lit(int(LOWEST + KEPT_FRACTION * 2 ** 64))
     hashes = _let(words, lambda w: F.when(F.size(w) > 0, F.transform(
         F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(w) - (SHINGLE_WORDS - 1))),
         lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS)))).otherwise(F.array().cast("array<long>")))
     return _let(hashes, lambda h: _let(F.array_min(h), lambda least: F.array_sort(F.array_distinct(
-        F.filter(h, lambda x: (x < below) | (x == least))))))
+        F.filter(h, lambda x: (x < THRESHOLD) | (x == least))))))
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The sketch of the shingles of both texts."""
+    return _let(F.array_sort(F.array_union(a, b)),
+                lambda h: F.filter(h, lambda x: (x < THRESHOLD) | (x == F.get(h, F.lit(0)))))
 
 
 def containment(a: Column, b: Column) -> Column:
     """Estimated share of the smaller text's shingles that the other has too, 0 to 1.
 
-    Two empty sketches are alike (1), an empty and a full one are not (0).
+    Null if either text has no hash below the threshold: there is nothing to estimate from.
+    """
+    return F.when((F.get(a, F.lit(0)) < THRESHOLD) & (F.get(b, F.lit(0)) < THRESHOLD),
+                  F.size(F.array_intersect(a, b)) / F.least(F.size(a), F.size(b)))
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """``containment`` or, where that can't be estimated, 1 for equal smallest hashes and 0 for others.
+
+    Texts without words are like each other and unlike all others.
     """
-    least = F.least(F.size(a), F.size(b))
-    return F.when(least > 0, F.size(F.array_intersect(a, b)) / least).otherwise(
-        (F.size(a) == F.size(b)).cast("double"))
+    return F.coalesce(containment(a, b), F.get(a, F.lit(0)).eqNullSafe(F.get(b, F.lit(0))).cast("double"))
 
 
 def sketch_text(hashes: Column) -> Column:

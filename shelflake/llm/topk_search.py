@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelflake.llm.staging import new_run_dir
 
+QUERIES_PER_PASS = 1 << 16  # kept in memory by every task
 QUERIES_PER_BLOCK = 1024
 BINS = 4096
 ROWS_PER_PRODUCT = 1024
@@ -73,70 +74,76 @@ def _norms(width: int):
     return run
 
 
-def _histograms(block, low: np.ndarray, span: np.ndarray, step: np.ndarray):
-    """Count the scores in ``[low, low + span)`` in bins of ``step``, per query."""
+def _scores(batches: Iterator[pa.RecordBatch], queries: np.ndarray) -> Iterator[tuple[slice, Iterator]]:
+    """For each batch and block of queries: the block, and ids with their scores a few rows at a time."""
+    for batch in batches:
+        rows = list(_matrices(batch, queries.shape[1]))
+        for at in range(0, len(queries), QUERIES_PER_BLOCK):
+            block = slice(at, at + QUERIES_PER_BLOCK)
+            yield block, ((ids, _products(matrix, queries[block])) for ids, matrix in rows)
+
+
+def _histograms(asked, low: np.ndarray, span: int, step: int, wanted: np.ndarray):
+    """Count the scores in ``[low, low + span)`` in bins of ``step``, per query.
+
+    Bins below those that hold a query's ``wanted`` best scores of a batch can't hold
+    the last wanted of all rows, so they are not sent.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = block.value
-        counts = np.zeros(len(query_ids) * BINS, np.int64)
-        first = np.arange(len(query_ids)) * BINS
-        for batch in batches:
-            for ids, rows in _matrices(batch, queries.shape[1]):
-                above = _products(rows, queries) - low
-                inside = (above >= 0) & (above < span) & (ids[:, None] != query_ids)
+        query_ids, queries = asked.value
+        for block, scored in _scores(batches, queries):
+            n = len(query_ids[block])
+            counts = np.zeros(n * BINS, np.int64)
+            first = np.arange(n) * BINS
+            for ids, scores in scored:
+                above = scores - low[block]
+                inside = (above >= 0) & (above < span) & (ids[:, None] != query_ids[block])
                 counts += np.bincount((above // step + first)[inside], minlength=len(counts))
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict(
-            {"query": pa.array(at // BINS, pa.int32()), "bin": pa.array(at % BINS, pa.int32()),
-             "rows": pa.array(counts[at])})
+            counts = counts.reshape(n, BINS)
+            better = np.cumsum(counts[:, ::-1], 1)[:, ::-1] - counts
+            query, place = np.nonzero((counts > 0) & (better < wanted[block, None]))
+            yield pa.RecordBatch.from_pydict(
+                {"query": pa.array(query + block.start, pa.int32()), "wanted": wanted[query + block.start],
+                 "bin": pa.array(place, pa.int32()), "rows": counts[query, place]})
     return run
 
 
-def _winners(block, kth: np.ndarray, ties: np.ndarray):
-    """Rows above the k-th score, and of those equal to it the ``ties`` smallest ids per query."""
+def _winners(asked, kth: np.ndarray, ties: np.ndarray):
+    """Rows above the k-th score and, of those equal to it, the ``ties`` smallest ids per query and batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = block.value
-        equal = [np.empty(0, np.int64) for _ in query_ids]
-        for batch in batches:
-            for ids, rows in _matrices(batch, queries.shape[1]):
-                scores = _products(rows, queries)
-                other = ids[:, None] != query_ids
-                row, query = np.nonzero((scores > kth) & other)
-                yield _found(query, ids[row], scores[row, query])
-                row, query = np.nonzero((scores == kth) & other)
-                for q in np.unique(query):
-                    equal[q] = np.sort(np.concatenate([equal[q], ids[row[query == q]]]))[:ties[q]]
-        query = np.repeat(np.arange(len(equal)), [len(x) for x in equal])
-        yield _found(query, np.concatenate(equal), kth[query])
+        query_ids, queries = asked.value
+        for block, scored in _scores(batches, queries):
+            for ids, scores in scored:
+                row, query = np.nonzero((scores >= kth[block]) & (ids[:, None] != query_ids[block]))
+                score, query, found = scores[row, query], query + block.start, ids[row]
+                order = np.lexsort((found, score == kth[query], query))  # a query's ties come last, by id
+                score, query, found = score[order], query[order], found[order]
+                tie = score == kth[query]
+                start = np.searchsorted(query[tie], query[tie])
+                keep = ~tie
+                keep[tie] = np.arange(len(start)) - start < ties[query[tie]]
+                yield pa.RecordBatch.from_pydict({"query": pa.array(query[keep], pa.int32()), "query_id": query_ids[query[keep]],
+                                                  "vec_id": found[keep], "score": score[keep]})
     return run
 
 
-def _found(query, vec_id, score) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"query": pa.array(query, pa.int32()), "vec_id": pa.array(vec_id, pa.int64()),
-                                       "score": pa.array(score, pa.int64())})
-
-
-def _kth_scores(vectors: DataFrame, block, k: int, bound: int) -> tuple[np.ndarray, np.ndarray]:
+def _kth_scores(vectors: DataFrame, asked, k: int, bound: int) -> tuple[np.ndarray, np.ndarray]:
     """Each query's k-th best score and how many rows at that score belong to its top k."""
-    n = len(block.value[0])
-    low, span = np.full(n, -bound, np.int64), np.full(n, 2 * bound + 1, np.int64)
-    wanted = np.full(n, k, np.int64)
+    n = len(asked.value[0])
+    low, span, wanted = np.full(n, -bound, np.int64), 2 * bound + 1, np.full(n, k, np.int64)
     best_first = Window.partitionBy("query").orderBy(F.desc("bin"))
     while True:
         step = -(-span // BINS)
-        counts = (vectors.mapInArrow(_histograms(block, low, span, step), "query int, bin int, rows long")
-                  .groupBy("query", "bin").agg(F.sum("rows").alias("rows"))
+        counts = (vectors.mapInArrow(_histograms(asked, low, span, step, wanted), "query int, wanted long, bin int, rows long")
+                  .groupBy("query", "wanted", "bin").agg(F.sum("rows").alias("rows"))
                   .withColumn("above", F.sum("rows").over(best_first) - F.col("rows")))
-        need = F.element_at(F.lit([int(x) for x in wanted]), F.col("query") + 1)
         # The bin that holds the k-th score or, where a query has fewer scores, its last bin.
-        last = F.row_number().over(Window.partitionBy("query").orderBy("bin")) == 1
-        rows = (counts.withColumn("last", last).where((F.col("above") < need)
-                & ((F.col("above") + F.col("rows") >= need) | F.col("last"))).collect())
-        found = np.zeros(n, bool)
-        for r in rows:
-            found[r["query"]] = True
-            low[r["query"]] += r["bin"] * step[r["query"]]
-            wanted[r["query"]] -= r["above"]
-        if (step == 1).all() or not found.any():
+        rows = (counts.where("above < wanted").groupBy("query")
+                .agg(F.min_by(F.struct("bin", "above"), "bin").alias("last")).select("query", "last.*").collect())
+        for query, place, above in rows:
+            low[query] += place * step
+            wanted[query] -= above
+        if step == 1 or not rows:
             return low, wanted
         span = step
 
@@ -150,42 +157,41 @@ def top_k(spark: SparkSession, queries: DataFrame, vectors: DataFrame, k: int) -
     Equal scores rank by the smaller ``vec_id``; a query with fewer than ``k``
     others gets all of them; no queries or vectors give no rows.
 
-    Queries pass through the driver in blocks of at most ``QUERIES_PER_BLOCK``
-    rows, the only data broadcast. The vectors are never shuffled: what moves
-    is one histogram per task and round, then at most ``k`` ties per task and query.
+    Up to ``QUERIES_PER_PASS`` queries are broadcast at a time, the only data that passes
+    through the driver. The vectors are read a few times per pass, which is little beside
+    its products, and never shuffled: what moves is a few bins per task, round and
+    query, then at most the rows of its top k.
     """
     run_dir = new_run_dir(spark, "top-k")
     schema = "query_id long, rank int, vec_id long, score long"
     spark.createDataFrame([], schema).write.parquet(f"{run_dir}/found")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     norms: dict[int, float] = {}
-    for ids, matrix in _blocks(queries):
+    for ids, matrix in _passes(queries):
         width = matrix.shape[1]
         if width not in norms:
             norms[width] = vectors.mapInArrow(_norms(width), "norm double").agg(F.max("norm")).first()[0] or 0.0
-        block = spark.sparkContext.broadcast((ids, matrix))
+        asked = spark.sparkContext.broadcast((ids, matrix))
         longest = float((matrix.astype(np.float64) ** 2).sum(1).max()) ** 0.5
-        kth, ties = _kth_scores(vectors, block, k, int(norms[width] * longest) + 1)
-        (vectors.mapInArrow(_winners(block, kth, ties), "query int, vec_id long, score long")
+        kth, ties = _kth_scores(vectors, asked, k, int(norms[width] * longest) + 1)
+        (vectors.mapInArrow(_winners(asked, kth, ties), "query int, query_id long, vec_id long, score long")
          .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-         .select(F.element_at(F.lit([int(x) for x in ids]), F.col("query") + 1).alias("query_id"),
-                 "rank", "vec_id", "score")
-         .write.mode("append").parquet(f"{run_dir}/found"))
-        block.unpersist()
+         .select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(f"{run_dir}/found"))
+        asked.unpersist()
     return spark.read.schema(schema).parquet(f"{run_dir}/found")
 
 
-def _blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The queries as blocks of equally long vectors, streamed partition by partition."""
-    open_blocks: dict[int, list] = {}
+def _passes(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of the queries, equally long ones together, streamed partition by partition."""
+    waiting: dict[int, list] = {}
     for row in queries.toLocalIterator():
-        rows = open_blocks.setdefault(len(row["vector"]), [])
-        rows.append(row)
-        if len(rows) == QUERIES_PER_BLOCK:
-            yield _block(open_blocks.pop(len(row["vector"])))
-    yield from map(_block, open_blocks.values())
+        rows = waiting.setdefault(len(row["vector"]), [])
+        rows.append((row["vec_id"], np.array(row["vector"], np.int64)))
+        if len(rows) == QUERIES_PER_PASS:
+            yield _pass(waiting.pop(len(row["vector"])))
+    yield from map(_pass, waiting.values())
 
 
-def _block(rows: list) -> tuple[np.ndarray, np.ndarray]:
-    return (np.array([r["vec_id"] for r in rows], np.int64),
-            np.array([r["vector"] for r in rows], np.int64).reshape(len(rows), -1))
+def _pass(rows: list) -> tuple[np.ndarray, np.ndarray]:
+    ids, vectors = zip(*rows)
+    return np.array(ids, np.int64), np.stack(vectors)

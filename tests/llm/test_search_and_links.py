@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from shelflake.llm import queries, simhash
+from shelflake.llm import queries, simhash, topk_search
 from shelflake.llm.topk_search import quantized, top_k
 
 
@@ -38,6 +38,16 @@ def test_search_with_few_or_no_rows_and_huge_values(spark):
     assert top_k(spark, vectors, vectors.where("false"), 3).count() == 0
 
 
+def test_search_with_more_queries_than_a_block_and_a_pass(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "QUERIES_PER_PASS", 1500)
+    r = random.Random(8)
+    asked = [(i, [r.randint(-9, 9) for _ in range(2)]) for i in range(3200)]
+    others = asked[::40] + [(-i, [3, 4]) for i in range(1, 30)]
+    frames = [spark.createDataFrame(rows, "vec_id long, vector array<long>") for rows in (asked, others)]
+    got = [tuple(row) for row in top_k(spark, *frames, 4).collect()]
+    assert len(got) == 4 * len(asked) and set(got) == brute_top(others, asked, 4)
+
+
 def brute_groups(prints):
     parent = {i: i for i, _ in prints}
 
