@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -96,6 +98,48 @@ class PrefixCounter:
         pieces = text.replace("\n", " ").split(" ")
         return np.cumsum(np.fromiter(map(self.pieces.__getitem__, pieces), np.int32, len(pieces)), dtype=np.int32)
 
+    def _stops(self, word: str, tokens: str, room: int) -> Iterator[tuple[int, int]]:
+        """Ends of the prefixes of a word that cut no visible character, with their token counts.
+
+        ``word`` is the normalized text and ``tokens`` the same in the alphabet of the
+        vocabulary. Prefixes too long for ``room`` tokens may be left out.
+        """
+        counts = self.word_prefix_tokens(tokens[:(room + 1) * self.longest])
+        at = 0
+        for part in regex.finditer(r"\X", word):
+            at += len(part[0].encode())
+            if at > len(counts):
+                return
+            # Part of a contraction such as "'re" is split in another way than the whole.
+            short = word[0] == "'" and len(word) <= 3
+            yield part.end(), self._piece_tokens(word[:part.end()]) if short else counts[at - 1]
+
+    def fitting(self, piece: str, room: int) -> int:
+        """Length of the longest prefix of a piece with at most ``room`` tokens; special strings stay whole."""
+        best = 0
+        for run in re.finditer(rf"(?P<special>{self.special.pattern})|\S+?(?={self.special.pattern}|\s|$)", piece):
+            if run["special"]:
+                room -= 1
+                if room < 0:
+                    return best
+                best = run.end()
+                continue
+            # Where each visible character ends, in the normalized run and in the piece.
+            ends, at = {}, 0
+            for part in regex.finditer(r"\X", run[0]):
+                at += len(self.normalize(part[0]))
+                ends[at] = run.start() + part.end()
+            normal = self.normalize(run[0])
+            for tokens, (start, end) in self.split(normal):
+                count = 0
+                for stop, count in self._stops(normal[start:end], tokens, room):
+                    if count <= room and start + stop in ends:
+                        best = ends[start + stop]
+                if count > room or stop < end - start:
+                    return best
+                room -= count
+        return best
+
 
 @lru_cache(maxsize=2)
 def prefix_counter(path: str) -> PrefixCounter:
@@ -124,8 +168,23 @@ def token_total() -> F.Column:
     return F.element_at("prefix_tokens", -1).cast("long")
 
 
-def within_budget(text_column: str, max_tokens: int) -> F.Column:
-    """The longest prefix of whole space- or line-separated pieces with at most ``max_tokens`` tokens."""
-    fitting = F.size(F.filter("prefix_tokens", lambda n: n <= max_tokens))
-    kept = F.array_join(F.slice(F.split(text_column, "[ \n]", -1), F.lit(1), fitting), " ")
-    return F.substring(F.col(text_column), F.lit(1), F.length(kept))
+def within_budget(text_column: str, max_tokens: int, tokenizer_path: str) -> F.Column:
+    """The longest prefix with at most ``max_tokens`` tokens, from ``prefix_tokens``; null for a null text.
+
+    Only the piece in which the budget ends is looked at again. The cut may fall within a
+    word, but not within a visible character or a special string, and white space before it goes.
+    """
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, prefix_tokens: pa.Array) -> pa.Array:
+        counter, kept = prefix_counter(tokenizer_path), []
+        for text, counts in zip(texts.to_pylist(), prefix_tokens):
+            counts = counts.values.to_numpy()
+            whole = int(np.searchsorted(counts, max_tokens, "right"))  # pieces that fit
+            if text and whole < len(counts):
+                ends = [m.start() for m in re.finditer("[ \n]|$(?![\n])", text)]
+                start = ends[whole - 1] + 1 if whole else 0
+                more = counter.fitting(text[start:ends[whole]], max_tokens - int(counts[whole - 1] if whole else 0))
+                text = text[:start + more] if more else text[:start].rstrip()
+            kept.append(text)
+        return pa.array(kept, pa.string())
+    return cut(text_column, "prefix_tokens")

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import regex
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -68,9 +69,22 @@ def test_every_prefix_of_a_word(tokenizer_dir):
 
 
 def test_truncation_to_a_budget(spark, tokenizer_dir):
-    docs = spark.createDataFrame([("one two\nthree four",), ("",), (None,)], "text string")
-    counted = token_counts.with_prefix_tokens(docs, os.path.join(tokenizer_dir, "word_bpe_49k.json"))
-    kept = [r[0] for r in counted.select(token_counts.within_budget("text", 3)).collect()]
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["one two\nthree four", "", None, "吾輩は猫である。名前はまだ無い。" * 8, "unbreakable" * 200, "e\u0301a\u0300" * 40,
+             "we're they'll it's", "İSTANBUL ΣΑΣ 🎉👩‍👩‍👧 \t end\n", *random_texts(300, 5)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    counted = token_counts.with_prefix_tokens(docs, path)
+    for budget in (0, 3, 20):
+        kept = counted.select("text", token_counts.within_budget("text", budget, path)).collect()
+        for text, got in kept:
+            if text is None:
+                assert got is None
+                continue
+            ends = [0, *(m.end() for m in regex.finditer(r"\X", text))]
+            fits = [e for e in ends if len(library.encode(text[:e], add_special_tokens=False).ids) <= budget]
+            assert text.startswith(got) and got.rstrip() == text[:fits[-1]].rstrip(), (budget, text, got)
+    kept = [r[0] for r in counted.select(token_counts.within_budget("text", 3, path)).limit(3).collect()]
     assert kept == ["one two\nthree", "", None]
 
 
