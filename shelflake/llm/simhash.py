@@ -75,7 +75,8 @@ def near_pairs(fingerprints: DataFrame) -> DataFrame:
     probes = (keys.withColumn("flip", F.explode("flips"))
               .select(F.col("fp").alias("v"), "chain", "equal", F.col("close").bitwiseXOR(F.col("flip")).alias("close")))
     near = F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= MAX_BITS
-    return stored.join(probes, ["chain", "equal", "close"]).where((F.col("u") < F.col("v")) & near).select("u", "v")
+    # Spark's size estimates leave out the rows that explode adds, so it would broadcast far too many.
+    return stored.hint("merge").join(probes, ["chain", "equal", "close"]).where((F.col("u") < F.col("v")) & near).select("u", "v")
 
 
 def _first_of_groups(docs: DataFrame, id_column: str, text_column: str, shingle_words: int) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shelflake.llm import queries, simhash, topk_search
 from shelflake.llm.topk_search import quantized, top_k
@@ -81,6 +82,12 @@ def test_near_pairs_lose_none_and_chains_join(spark, tmp_path):
     assert {r_["u"]: r_["v"] for r_ in found.collect()} == {p: g for p, g in groups.items() if p != g}
 
 
+def test_near_pairs_broadcast_no_exploded_rows(spark, tmp_path):
+    spark.range(500).select(F.xxhash64("id").alias("fp")).write.parquet(str(tmp_path / "prints"))
+    plan = simhash.near_pairs(spark.read.parquet(str(tmp_path / "prints")))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_of_odd_documents(spark, odd_documents):
     rows = queries.near_duplicate_groups(spark, odd_documents).collect()
     prints = [(r["doc_id"], int(r["fingerprint"], 16)) for r in rows]
