@@ -55,7 +55,8 @@ def similar_works(books: DataFrame) -> DataFrame:
     read = books.where(F.col("isbn").isNotNull()).select(
         "isbn", plain_words(F.col("title")).alias("title"), plain_words(F.col("author")).alias("author"))
     read = read.where("title <> '' AND author <> ''").distinct()
-    works = read.select("title", "author").distinct().withColumn("digits", F.regexp_replace("title", r"\P{Nd}+", ""))
+    works = read.select("title", "author").distinct().withColumns({
+        "digits": F.regexp_replace("title", r"\P{Nd}+", ""), "work": F.xxhash64("title", "author")})
     title, author = F.col("title"), F.col("author")
     whole = F.lit(None).cast("struct<piece:int,size:int,part:string>")
 
@@ -66,15 +67,20 @@ def similar_works(books: DataFrame) -> DataFrame:
         both = F.flatten(F.transform(side(title, 2), lambda a: F.transform(side(author, 2), lambda b: key(2, F.lit(""), a, b))))
         found = F.concat(F.transform(side(title, 3), lambda a: key(0, author, a, whole)),
                          F.transform(side(author, 3), lambda b: key(1, title, whole, b)), both)
-        return works.select("title", "author", "digits", F.explode(found).alias("key"))
-
-    left, right = keys(_pieces), keys(_probes)
-    hashed = F.xxhash64(F.to_json("key"), "digits")
-    left = left.select(hashed.alias("key"), F.struct("title", "author", "digits").alias("x")).distinct()
-    right = right.select(hashed.alias("key"), F.struct("title", "author", "digits").alias("y")).distinct()
+        return works.select("work", "digits", F.explode(found).alias("key"))
+
+    # Keys outnumber the works by far, so each takes only its work's hash along. Spark's size estimates
+    # leave out the rows that explode adds: without the hint it would broadcast them all.
+    hashed = F.xxhash64("key", "digits").alias("key")
+    left, right = keys(_pieces).select(hashed, F.col("work").alias("x")), keys(_probes).select(hashed, F.col("work").alias("y"))
+    found = left.hint("merge").join(right, "key").where("x < y").select("x", "y").distinct()
+    text = F.struct("title", "author", "digits")
     edits = F.levenshtein("x.title", "y.title") + F.levenshtein("x.author", "y.author")
-    near = (left.join(right, "key").where((F.col("x") < F.col("y")) & (F.col("x.digits") == F.col("y.digits")))
-            .select("x", "y", edits.alias("edits")).where(F.col("edits") <= MAX_EDITS).distinct())
+    near = (found.withColumnsRenamed({"x": "one", "y": "other"})
+            .join(works.select(F.col("work").alias("one"), text.alias("x")), "one")
+            .join(works.select(F.col("work").alias("other"), text.alias("y")), "other")
+            .where(F.col("x.digits") == F.col("y.digits"))
+            .select("x", "y", edits.alias("edits")).where(F.col("edits") <= MAX_EDITS))
     near = near.unionByName(works.select(F.struct("title", "author", "digits").alias("x"),
                                          F.struct("title", "author", "digits").alias("y"), F.lit(0).alias("edits")))
     a = read.select(F.col("isbn").alias("one"), F.col("title").alias("t1"), F.col("author").alias("a1"))
