@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,12 @@ from tokenizers import Tokenizer
 
 from shelflake.llm.memo import Memo
 
+TEXTS_AT_ONCE = 256
+SHARED_CHARS, MOST_BEGINNINGS = 24, 400_000
+WHITE = re.compile("[\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# How the byte-level alphabet writes the bytes that continue a character.
+INNER_BYTES = frozenset(chr(b + 162 if b < 161 else 323 if b == 173 else b) for b in range(128, 192))
+
 
 class PrefixCounter:
     """Counts the tokens of prefixes under a ``tokenizers`` BPE file; special strings in a text count as one token."""
@@ -32,6 +40,7 @@ class PrefixCounter:
         model = spec["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self.made = {left + right: (rank, left, right) for (left, right), rank in reversed(self.ranks.items())}
         self.end = model["end_of_word_suffix"] or ""
         self.vocabulary = set(model["vocab"])
         self.longest = max(map(len, self.vocabulary))
@@ -41,8 +50,9 @@ class PrefixCounter:
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.fits = Memo(self._fits)
-        self.words = Memo(self._word_tokens)
-        self.pieces = Memo(self._piece_tokens)
+        self.beginnings: dict[str, tuple[str, int, int]] = {}
+        self.words = Memo(self._word_counts, limit=300_000)
+        self.pieces = Memo(self._piece_counts, limit=300_000)
 
     def _encode(self, text: str, closed: bool) -> list[str]:
         """Plain byte-pair merging of a short text; ``closed`` if it ends its word."""
@@ -57,88 +67,135 @@ class PrefixCounter:
         return symbols
 
     def _fits(self, tokens: tuple[str, str]) -> bool:
-        """Whether two tokens in a row are how their joined text is encoded; the first may be empty."""
-        left, right = tokens
-        closed = bool(self.end) and right.endswith(self.end)
-        return self._encode(left + (right[:-len(self.end)] if closed else right), closed) == [t for t in tokens if t]
-
-    def word_prefix_tokens(self, word: str, every: bool = True) -> list[int]:
-        """Token counts of the prefixes of one pre-tokenized word, each taken as a whole word.
+        """Whether two tokens in a row are how their joined text is encoded; the first may be empty.
 
-        With ``every`` off, only that of the word itself.
+        They are unless some pair across their border merges before the tokens beside it are complete.
         """
-        vocabulary, fits, lasts, counts, found = self.vocabulary, self.fits, [""], [0], []
+        left, right = tokens
+        if not left:
+            closed = bool(self.end) and right.endswith(self.end)
+            return self._encode(right[:-len(self.end)] if closed else right, closed) == [right]
+        if not self.fits["", right]:
+            return False
+        never = len(self.ranks)
+        limit, base = never, (-1, "", "")
+        while self.ranks.get((left, right), never) >= limit:
+            (left_rank, _, inner), (right_rank, outer, _) = self.made.get(left, base), self.made.get(right, base)
+            if left_rank > right_rank:
+                left, limit = inner, left_rank
+            elif right_rank >= 0:
+                right, limit = outer, right_rank + 1
+            else:
+                return True
+        return False
+
+    def _last_token(self, word: str, end: int, lasts: list[str], close: str) -> tuple[str, int]:
+        """The last token of a word's first ``end`` characters, and where it starts."""
+        for start in range(max(0, end - self.longest), end):
+            token = word[start:end] + close
+            if token in self.vocabulary and self.fits[lasts[start], token]:
+                return token, start
+        raise ValueError(f"the vocabulary lacks {word[end - 1]!r}")
+
+    def word_prefix_tokens(self, word: str) -> list[int]:
+        """Token counts of the prefixes of one pre-tokenized word, each taken as a whole word."""
+        lasts, counts, found, beginnings = [""], [0], [], self.beginnings
         for end in range(1, len(word) + 1):
-            first = max(0, end - self.longest)
-            if every or end == len(word):
-                for start in range(first, end):
-                    token = word[start:end] + self.end
-                    if token in vocabulary and fits[lasts[start], token]:
-                        found.append(counts[start] + 1)
-                        break
-            if end < len(word):
-                for start in range(first, end):
-                    token = word[start:end]
-                    if token in vocabulary and fits[lasts[start], token]:
-                        lasts.append(token)
-                        counts.append(counts[start] + 1)
-                        break
+            # Many words begin alike.
+            beginning = word[:end] if end <= SHARED_CHARS else ""
+            state = beginnings.get(beginning)
+            if state is None:
+                last, start = self._last_token(word, end, lasts, "")
+                state = last, counts[start] + 1, counts[self._last_token(word, end, lasts, self.end)[1]] + 1
+                if beginning:
+                    if len(beginnings) >= MOST_BEGINNINGS:
+                        beginnings.clear()
+                    beginnings[beginning] = state
+            lasts.append(state[0])
+            counts.append(state[1])
+            found.append(state[2])
         return found
 
-    def _word_tokens(self, word: str) -> int:
-        return self.word_prefix_tokens(word, every=False)[0]
-
-    def _piece_tokens(self, piece: str) -> int:
-        plain = self.special.split(piece)
-        return len(plain) - 1 + sum(self.words[word] for part in plain if part
-                                    for word, _ in self.split(self.normalize(part)))
+    def _word_counts(self, word: str) -> list[int]:
+        """Token counts of a word's prefixes that end with a character, not within its bytes."""
+        counts = self.word_prefix_tokens(word)
+        if word[0] == "'" and len(word) == 3:  # part of a contraction such as "'re" is split in another way than the whole
+            counts[1] = self._tokens(word[:2])
+        return counts if word.isascii() else [n for n, after in zip(counts, word[1:] + " ") if after not in INNER_BYTES]
+
+    def _tokens(self, normal: str) -> int:
+        return sum(self.words[word][-1] for word, _ in self.split(normal))
+
+    def _normal_counts(self, normal: str) -> list[int]:
+        """Token counts of the prefixes of 1, 2, ... characters of a normalized text."""
+        counts, total = [], 0
+        for word, (start, _) in self.split(normal):
+            counts += [total] * (start - len(counts))
+            inside = self.words[word]
+            counts += [total + n for n in inside] if total else inside
+            total += inside[-1]
+        return counts + [total] * (len(normal) - len(counts))
+
+    def _plain_counts(self, text: str) -> list[int]:
+        """Token counts of the prefixes of 1, 2, ... characters of a text, with special strings read as any other."""
+        normal = self.normalize(text)
+        if len(normal) == len(text) and is_normalized("NFC", text):
+            return self._normal_counts(normal)
+        # Characters that normalization joins or splits: go by visible characters, which it never joins.
+        whole, starts, counts, before = self._normal_counts(normal), [s for _, (s, _) in self.split(normal)], [], 0
+        for visible in regex.findall(r"\X", text):
+            for end in range(1, len(visible) + 1):
+                part = self.normalize(visible[:end])
+                after = before + len(part)
+                if normal[before:after] == part:
+                    counts.append(whole[after - 1] if after else 0)
+                    continue
+                # The prefix ends in other characters than the whole text has there: encode its last word again.
+                word = max(0, bisect_right(starts, max(0, before - 1)) - 1)
+                if word and normal[starts[word] - 1] == "'":
+                    word -= 1
+                start = min(starts[word], before) if starts else 0
+                counts.append((whole[start - 1] if start else 0) + self._tokens(normal[start:before] + part))
+            before = after
+        return counts
+
+    def _piece_counts(self, piece: str) -> bytes:
+        """Token counts of the prefixes of 0, 1, ... characters of a piece, as 32-bit integers."""
+        counts, total, at = [0], 0, 0
+        for special in self.special.finditer(piece):
+            plain = [0, *self._plain_counts(piece[at:special.end() - 1])]
+            counts += [total + n for n in plain[1:]]
+            total += plain[special.start() - at] + 1
+            counts.append(total)
+            at = special.end()
+        counts += [total + n for n in self._plain_counts(piece[at:])] if total else self._plain_counts(piece)
+        return np.array(counts, np.int32).tobytes()
 
     def prefix_tokens(self, text: str) -> np.ndarray:
-        """Token counts of the prefixes that end before each space or line feed, and of the whole text."""
-        pieces = text.replace("\n", " ").split(" ")
-        return np.cumsum(np.fromiter(map(self.pieces.__getitem__, pieces), np.int32, len(pieces)), dtype=np.int32)
-
-    def _stops(self, word: str, tokens: str, room: int) -> Iterator[tuple[int, int]]:
-        """Ends of the prefixes of a word that cut no visible character, with their token counts.
-
-        ``word`` is the normalized text and ``tokens`` the same in the alphabet of the
-        vocabulary. Prefixes too long for ``room`` tokens may be left out.
-        """
-        counts = self.word_prefix_tokens(tokens[:(room + 1) * self.longest])
-        at = 0
-        for part in regex.finditer(r"\X", word):
-            at += len(part[0].encode())
-            if at > len(counts):
-                return
-            # Part of a contraction such as "'re" is split in another way than the whole.
-            short = word[0] == "'" and len(word) <= 3
-            yield part.end(), self._piece_tokens(word[:part.end()]) if short else counts[at - 1]
-
-    def fitting(self, piece: str, room: int) -> int:
-        """Length of the longest prefix of a piece with at most ``room`` tokens; special strings stay whole."""
-        best = 0
-        for run in re.finditer(rf"(?P<special>{self.special.pattern})|\S+?(?={self.special.pattern}|\s|$)", piece):
-            if run["special"]:
-                room -= 1
-                if room < 0:
-                    return best
-                best = run.end()
-                continue
-            # Where each visible character ends, in the normalized run and in the piece.
-            ends, at = {}, 0
-            for part in regex.finditer(r"\X", run[0]):
-                at += len(self.normalize(part[0]))
-                ends[at] = run.start() + part.end()
-            normal = self.normalize(run[0])
-            for tokens, (start, end) in self.split(normal):
-                count = 0
-                for stop, count in self._stops(normal[start:end], tokens, room):
-                    if count <= room and start + stop in ends:
-                        best = ends[start + stop]
-                if count > room or stop < end - start:
-                    return best
-                room -= count
-        return best
+        """Token counts of all prefixes of a text: element i is that of its first i characters."""
+        pieces = WHITE.sub(" ", text).split(" ")
+        counts = np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
+        totals = counts[np.cumsum(sizes) - 1]
+        return counts + np.repeat(np.cumsum(totals, dtype=np.int32) - totals, sizes)
+
+    def cut(self, text: str, counts: np.ndarray, max_tokens: int) -> str:
+        """The longest prefix with at most ``max_tokens`` tokens that cuts no visible character and no special string."""
+        fits = counts <= max_tokens
+        if fits[-1]:
+            return text
+        for special in self.special.finditer(text):
+            fits[special.start() + 1:special.end()] = False
+        last = int(np.flatnonzero(fits)[-1])
+        end = 0
+        for visible in regex.finditer(r"\X", text):
+            if visible.end() > last:
+                break
+            if fits[visible.end()]:
+                end = visible.end()
+            if visible.end() == last:
+                break
+        return text[:end].rstrip()
 
 
 @lru_cache(maxsize=2)
@@ -148,18 +205,20 @@ def prefix_counter(path: str) -> PrefixCounter:
 
 
 def with_prefix_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
-    """Add ``prefix_tokens``: element i counts the tokens up to the i-th space or line feed, the last all of them.
+    """Add ``prefix_tokens``: element i, from 0, counts the tokens of the first i characters, the last all of them.
 
     A null text counts as empty, which is ``[0]``. The tokenizer must drop white
     space between words, so that no token spans two pieces.
     """
     @F.arrow_udf("array<int>")
-    def count(texts: pa.Array) -> pa.Array:
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = prefix_counter(tokenizer_path)
-        counts = [counter.prefix_tokens(t or "") for t in texts.to_pylist()]
-        offsets = np.concatenate([[0], np.cumsum([len(c) for c in counts])])
-        flat = np.concatenate(counts) if counts else np.empty(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+        for texts in batches:
+            # The counts take more room than the texts, so few of them are held at once.
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                counts = [counter.prefix_tokens(t or "") for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]
+                offsets = np.cumsum([0, *map(len, counts)])
+                yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(counts), pa.int32()))
     return docs.withColumn("prefix_tokens", count(text_column))
 
 
@@ -171,20 +230,12 @@ def token_total() -> F.Column:
 def within_budget(text_column: str, max_tokens: int, tokenizer_path: str) -> F.Column:
     """The longest prefix with at most ``max_tokens`` tokens, from ``prefix_tokens``; null for a null text.
 
-    Only the piece in which the budget ends is looked at again. The cut may fall within a
-    word, but not within a visible character or a special string, and white space before it goes.
+    The cut may fall within a word, but not within a visible character or a special
+    string, and white space before it goes.
     """
     @F.arrow_udf("string")
     def cut(texts: pa.Array, prefix_tokens: pa.Array) -> pa.Array:
-        counter, kept = prefix_counter(tokenizer_path), []
-        for text, counts in zip(texts.to_pylist(), prefix_tokens):
-            counts = counts.values.to_numpy()
-            whole = int(np.searchsorted(counts, max_tokens, "right"))  # pieces that fit
-            if text and whole < len(counts):
-                ends = [m.start() for m in re.finditer("[ \n]|$(?![\n])", text)]
-                start = ends[whole - 1] + 1 if whole else 0
-                more = counter.fitting(text[start:ends[whole]], max_tokens - int(counts[whole - 1] if whole else 0))
-                text = text[:start + more] if more else text[:start].rstrip()
-            kept.append(text)
-        return pa.array(kept, pa.string())
+        counter = prefix_counter(tokenizer_path)
+        return pa.array([text and counter.cut(text, counts.values.to_numpy(), max_tokens)
+                         for text, counts in zip(texts.to_pylist(), prefix_tokens)], pa.string())
     return cut(text_column, "prefix_tokens")

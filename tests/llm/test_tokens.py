@@ -54,10 +54,10 @@ def test_token_counts_equal_the_library(spark, odd_documents, tokenizer_dir):
         assert tuple(row)[1:] == (len(text.encode()), n, n > 2048)
     assert len(rows) == len(ODD_TEXTS)
     counter = token_counts.PrefixCounter(path)
-    for text in random_texts(2000, 4):
-        ends = [i for i, c in enumerate(text) if c in " \n"] + [len(text)]
-        expected = [len(library.encode(text[:end], add_special_tokens=False).ids) for end in ends]
-        assert counter.prefix_tokens(text).tolist() == expected
+    made_up = ["it're 've!", "'re\u0301 x'l\u0323l", "a<|endoftext|>b's<|endoftext|>", "e\u0301a\u0300\u0323z", "\u1112\u1161\u11ab\u1100", "İé日本\u3000語"]
+    for text in random_texts(1000, 4) + made_up:
+        expected = [len(library.encode(text[:end], add_special_tokens=False).ids) for end in range(len(text) + 1)]
+        assert counter.prefix_tokens(text).tolist() == expected, text
 
 
 def test_every_prefix_of_a_word(tokenizer_dir):
