@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from shelflake.llm import simhash
 from shelflake.llm.url_rules import Rule, judge_urls
 
 
@@ -50,3 +51,15 @@ def test_stages_survive_repeated_rows_and_clashing_names(spark, tables):
     assert pipeline.pack_sequences(spark, docs, path).count() == len(rows)
     assert pipeline.pack_sequences(spark, docs.where("false"), path).count() == 0
     assert "match" in judge_urls(docs.withColumn("url", F.lit("http://a.net/")), [Rule("block", "net")]).columns
+
+
+def test_near_duplicate_stage_broadcasts_no_lookup_rows(spark, odd_documents, monkeypatch):
+    plans, components = [], simhash.connected_components
+
+    def noted(edges, run_dir):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return components(edges, run_dir)
+    monkeypatch.setattr(simhash, "connected_components", noted)
+    docs = spark.read.parquet(f"{odd_documents}/documents.parquet")
+    assert pipeline.drop_near_duplicates(spark, docs, odd_documents).count() > 0
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
