@@ -84,6 +84,7 @@ def _first_of_groups(docs: DataFrame, id_column: str, text_column: str, shingle_
 
     The first has the smallest id, null ids last, and of those the smallest ``text_hash``.
     Equal fingerprints are one node of the graph, so copies cost one row each, not one per pair.
+    The second table has about as many rows as there are documents, so joins never broadcast it.
     """
     run_dir = new_run_dir(docs.sparkSession, "simhash")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -95,7 +96,7 @@ def _first_of_groups(docs: DataFrame, id_column: str, text_column: str, shingle_
     smallest = (rooted.join(roots.select(F.col("v").alias("root")).distinct(), "root")
                 .groupBy("root").agg(F.min("own").alias("least")))
     return prints, rooted.join(smallest, "root", "left").select(
-        F.col("fp").alias("fingerprint"), F.coalesce("least", "own").alias("first"))
+        F.col("fp").alias("fingerprint"), F.coalesce("least", "own").alias("first")).hint("merge")
 
 
 def text_hash(text_column: str) -> Column:

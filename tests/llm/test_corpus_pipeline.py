@@ -63,3 +63,12 @@ def test_near_duplicate_stage_broadcasts_no_lookup_rows(spark, odd_documents, mo
     docs = spark.read.parquet(f"{odd_documents}/documents.parquet")
     assert pipeline.drop_near_duplicates(spark, docs, odd_documents).count() > 0
     assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_near_duplicates_broadcast_no_row_per_document(spark, odd_documents):
+    docs = spark.read.parquet(f"{odd_documents}/documents.parquet")
+    for kept, kind in ((pipeline.drop_near_duplicates(spark, docs, odd_documents), "LeftSemi"),
+                       (simhash.simhash_groups(docs), "Inner")):
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join " in line]
+        assert "SortMergeJoin" in joins[0] and kind in joins[0], plan
