@@ -18,8 +18,12 @@ class Memo(dict):
 
     def __missing__(self, word):
         value = self.make(word)
+        self.keep(word, value)
+        return value
+
+    def keep(self, word, value) -> None:
+        """Cache a value that was made elsewhere."""
         if len(word) <= self.longest:
             if len(self) >= self.limit:
                 self.clear()
             self[word] = value
-        return value

@@ -42,8 +42,10 @@ class PrefixCounter:
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.made = {left + right: (rank, left, right) for (left, right), rank in reversed(self.ranks.items())}
         self.end = model["end_of_word_suffix"] or ""
-        self.vocabulary = set(model["vocab"])
-        self.longest = max(map(len, self.vocabulary))
+        # Every beginning of a token, and the tokens it is itself: within a word, and at the end of one.
+        tokens = {t.removesuffix(self.end) for t in model["vocab"]}
+        self.forms = {s: tuple(t if t in model["vocab"] else None for t in (s, s + self.end))
+                      for s in {t[:n] for t in tokens for n in range(len(t) + 1)}}
         library = Tokenizer.from_file(path)
         self.normalize = library.normalizer.normalize_str if library.normalizer else str
         self.split = library.pre_tokenizer.pre_tokenize_str
@@ -89,24 +91,34 @@ class PrefixCounter:
                 return True
         return False
 
-    def _last_token(self, word: str, end: int, lasts: list[str], close: str) -> tuple[str, int]:
-        """The last token of a word's first ``end`` characters, and where it starts."""
-        for start in range(max(0, end - self.longest), end):
-            token = word[start:end] + close
-            if token in self.vocabulary and self.fits[lasts[start], token]:
-                return token, start
+    def _state(self, word: str, first: int, end: int, lasts: list[str], counts: list[int]) -> tuple[str, int, int]:
+        """Of a word's first ``end`` characters: last token and token count if the word goes on, and the count if it ends there.
+
+        No token that starts before ``first`` reaches that far.
+        """
+        last, open_count, closed_count = "", 0, 0
+        forms, fits = self.forms, self.fits
+        for start in range(first, end):
+            inner, final = forms.get(word[start:end], (None, None))
+            if inner and not open_count and fits[lasts[start], inner]:
+                last, open_count = inner, counts[start] + 1
+            if final and not closed_count and fits[lasts[start], final]:
+                closed_count = counts[start] + 1
+            if open_count and closed_count:
+                return last, open_count, closed_count
         raise ValueError(f"the vocabulary lacks {word[end - 1]!r}")
 
     def word_prefix_tokens(self, word: str) -> list[int]:
         """Token counts of the prefixes of one pre-tokenized word, each taken as a whole word."""
-        lasts, counts, found, beginnings = [""], [0], [], self.beginnings
+        lasts, counts, found, beginnings, forms, first = [""], [0], [], self.beginnings, self.forms, 0
         for end in range(1, len(word) + 1):
             # Many words begin alike.
             beginning = word[:end] if end <= SHARED_CHARS else ""
             state = beginnings.get(beginning)
             if state is None:
-                last, start = self._last_token(word, end, lasts, "")
-                state = last, counts[start] + 1, counts[self._last_token(word, end, lasts, self.end)[1]] + 1
+                while word[first:end] not in forms:
+                    first += 1
+                state = self._state(word, first, end, lasts, counts)
                 if beginning:
                     if len(beginnings) >= MOST_BEGINNINGS:
                         beginnings.clear()
@@ -171,9 +183,27 @@ class PrefixCounter:
         counts += [total + n for n in self._plain_counts(piece[at:])] if total else self._plain_counts(piece)
         return np.array(counts, np.int32).tobytes()
 
+    def _count_together(self, pieces: list[str]) -> None:
+        """Count pieces that aren't cached yet as one text, which is faster than one by one; leaves out what needs more care."""
+        known = self.pieces
+        new = [p for p in dict.fromkeys(pieces) if p not in known and len(p) <= known.longest]
+        joined = " ".join(new)
+        if len(new) < 2 or self.special.search(joined) or not is_normalized("NFC", joined):
+            return
+        normal, lengths = self.normalize(joined), list(map(len, new))
+        if list(map(len, normal.split(" "))) != lengths:
+            return
+        # The count at the space before a piece is that of the piece's first 0 characters.
+        counts, sizes = np.array([0, *self._normal_counts(normal)], np.int32), np.array(lengths) + 1
+        ends = np.cumsum(sizes)
+        found = (counts - np.repeat(counts[ends - sizes], sizes)).tobytes()
+        for piece, end, size in zip(new, (ends * 4).tolist(), (sizes * 4).tolist()):
+            known.keep(piece, found[end - size:end])
+
     def prefix_tokens(self, text: str) -> np.ndarray:
         """Token counts of all prefixes of a text: element i is that of its first i characters."""
         pieces = WHITE.sub(" ", text).split(" ")
+        self._count_together(pieces)
         counts = np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32)
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
         totals = counts[np.cumsum(sizes) - 1]

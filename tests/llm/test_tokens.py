@@ -68,6 +68,18 @@ def test_every_prefix_of_a_word(tokenizer_dir):
         assert counter.word_prefix_tokens(word) == expected
 
 
+def test_new_words_of_a_text_are_split_together(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    library, counter, calls = Tokenizer.from_file(path), token_counts.PrefixCounter(path), []
+    split = counter.split
+    counter.split = lambda text: calls.append(text) or split(text)
+    text = " ".join(f"Wor{chr(97 + i % 26)}{chr(97 + i // 26)}é, l'{i}" for i in range(400))
+    counts = counter.prefix_tokens(text)
+    assert len(calls) < 20
+    for end in range(0, len(text) + 1, 7):
+        assert counts[end] == len(library.encode(text[:end], add_special_tokens=False).ids)
+
+
 def test_truncation_to_a_budget(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
