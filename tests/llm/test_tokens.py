@@ -80,6 +80,21 @@ def test_new_words_of_a_text_are_split_together(tokenizer_dir):
         assert counts[end] == len(library.encode(text[:end], add_special_tokens=False).ids)
 
 
+def test_new_words_of_many_texts_advance_together(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    library, counter, calls = Tokenizer.from_file(path), token_counts.PrefixCounter(path), []
+    advance = counter.longer
+    counter.longer = lambda keys: calls.append(len(keys)) or advance(keys)
+    made_up = ["'\x1c\x1co", "", "  ", "e\u0301t\u0323", "<|endoftext|>x", "thanering" * 70, "日本語テキスト" * 40]
+    texts = random_texts(600, 7) + made_up
+    counts, offsets = counter.prefix_tokens_of(texts)
+    for text, start, end in zip(texts, offsets, offsets[1:]):
+        expected = [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
+        assert counts[start:end].tolist() == expected, text
+    # A call for each letter of the longest words, not for each word.
+    assert len(calls) < 700
+
+
 def test_truncation_to_a_budget(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
